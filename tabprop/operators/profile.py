@@ -165,7 +165,7 @@ def histogram(df: DataFrame, col: str, bins: int | None = None, by: Sequence[str
     """
     by = list(by)
     vals = df.where(F.col(col).isNotNull()).select(*by, F.col(col).cast("double").alias("__x"))
-    stats = vals.groupBy(*by).agg(F.min("__x").alias("__m"), F.max("__x").alias("__M"),
+    stats = vals.groupBy(*by).agg(F.min("__x").alias("__min"), F.max("__x").alias("__max"),
                                   F.count(F.lit(1)).alias("__n"))
     if bins is None:
         quart = exact_quantiles(vals, "__x", [0.25, 0.75], by)
@@ -174,24 +174,24 @@ def histogram(df: DataFrame, col: str, bins: int | None = None, by: Sequence[str
              F.max(F.when(F.col("q") == 0.25, F.col("quantile")))).alias("__iqr"))
         stats = stats.join(iqr, by, "left") if by else stats.crossJoin(iqr)
         h = F.lit(2.0) * F.col("__iqr") / F.pow(F.col("__n").cast("double"), F.lit(1.0 / 3.0))
-        raw = F.when(h > 0, F.ceil((F.col("__M") - F.col("__m")) / h)).otherwise(
+        raw = F.when(h > 0, F.ceil((F.col("__max") - F.col("__min")) / h)).otherwise(
             F.floor(F.sqrt(F.col("__n").cast("double"))))
         stats = stats.withColumn("__b", F.greatest(F.lit(1), F.least(F.lit(max_bins), raw.cast("int"))))
     else:
-        stats = stats.withColumn("__b", F.when(F.col("__M") > F.col("__m"), F.lit(bins)).otherwise(F.lit(1)))
-    stats = stats.withColumn("__w", (F.col("__M") - F.col("__m")) / F.col("__b"))
+        stats = stats.withColumn("__b", F.when(F.col("__max") > F.col("__min"), F.lit(bins)).otherwise(F.lit(1)))
+    stats = stats.withColumn("__w", (F.col("__max") - F.col("__min")) / F.col("__b"))
     joined = vals.join(stats, by, "inner") if by else vals.crossJoin(stats)
-    idx = F.when(F.col("__w") > 0, F.least(F.floor((F.col("__x") - F.col("__m")) / F.col("__w")).cast("int"),
+    idx = F.when(F.col("__w") > 0, F.least(F.floor((F.col("__x") - F.col("__min")) / F.col("__w")).cast("int"),
                                            F.col("__b") - 1)).otherwise(F.lit(0))
     counts = joined.withColumn("bin", idx).groupBy(*by, "bin").agg(F.count(F.lit(1)).alias(count_name))
-    grid = stats.select(*by, "__m", "__w", "__n", "__b",
+    grid = stats.select(*by, "__min", "__w", "__n", "__b",
                         F.explode(F.sequence(F.lit(0), F.col("__b") - 1)).alias("bin"))
     out = grid.join(counts, [*by, "bin"], "left").withColumn(
         count_name, F.coalesce(F.col(count_name), F.lit(0)).cast("bigint"))
     return out.select(
         *by, F.col("bin").cast("int").alias("bin"),
-        (F.col("__m") + F.col("bin") * F.col("__w")).cast("double").alias("bin_start"),
-        (F.col("__m") + (F.col("bin") + 1) * F.col("__w")).cast("double").alias("bin_end"),
+        (F.col("__min") + F.col("bin") * F.col("__w")).cast("double").alias("bin_start"),
+        (F.col("__min") + (F.col("bin") + 1) * F.col("__w")).cast("double").alias("bin_end"),
         count_name,
         F.when(F.col("__w") > 0, F.col(count_name) / (F.col("__n") * F.col("__w"))).cast("double").alias("density"))
 
@@ -206,14 +206,14 @@ def density_curve(df: DataFrame, col: str, by: Sequence[str] = (), points: int =
     """
     by = list(by)
     vals = df.where(F.col(col).isNotNull()).select(*by, F.col(col).cast("double").alias("__x"))
-    stats = (vals.groupBy(*by).agg(F.min("__x").alias("__m"), F.max("__x").alias("__M"),
+    stats = (vals.groupBy(*by).agg(F.min("__x").alias("__min"), F.max("__x").alias("__max"),
                                    F.count(F.lit(1)).alias("__n"), F.stddev_samp("__x").alias("__s"))
              .where((F.col("__n") >= 2) & (F.col("__s") > 0)))
     h = F.lit(float(bandwidth)) if bandwidth else F.col("__s") * F.pow(F.col("__n").cast("double"), F.lit(-0.2))
     stats = stats.withColumn("__h", h)
     grid = stats.select(*by, "__n", "__h", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("k"),
-                        "__m", "__M").withColumn(
-        "x", F.col("__m") + F.col("k") * (F.col("__M") - F.col("__m")) / F.lit(points - 1))
+                        "__min", "__max").withColumn(
+        "x", F.col("__min") + F.col("k") * (F.col("__max") - F.col("__min")) / F.lit(points - 1))
     distinct = vals.groupBy(*by, "__x").agg(F.count(F.lit(1)).alias("__c"))
     pairs = distinct.join(grid, by, "inner") if by else distinct.crossJoin(grid)
     z = (F.col("x") - F.col("__x")) / F.col("__h")
