@@ -19,11 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 COMMITS = "_commits"
+# Part of every fingerprint: raise it when a job's output changes for the same
+# input, so earlier committed results are not taken for new ones.
+OUTPUT_VERSION = "1"
 
 
 def input_fingerprint(df: DataFrame, *params: object) -> str:
     """A digest of the files ``df`` reads plus the job parameters."""
-    text = "\n".join(sorted(df.inputFiles())) + "\n" + json.dumps([str(p) for p in params])
+    text = "\n".join(sorted(df.inputFiles())) + "\n" + json.dumps([OUTPUT_VERSION, *[str(p) for p in params]])
     return hashlib.sha256(text.encode()).hexdigest()[:24]
 
 
