@@ -30,20 +30,30 @@ def score_table(history: DataFrame, pending: DataFrame, campaigns: DataFrame) ->
     scores = scores.withColumns({"nb": F.coalesce(F.col("nb"), F.lit(0.0)),
                                  "__w": class_weight_column("is_click", CLASS_WEIGHTS)})
     checkpoint_root(history.sparkSession)
-    return scores.checkpoint(eager=True).persist()
+    return scores.checkpoint(eager=True)
 
 
-def stacked_probabilities(history: DataFrame, pending: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """``lr1``, ``lr2``, ``lr3`` and ``nb`` for every pending row."""
-    table = score_table(history, pending, campaigns)
+def fit_stackers(table: DataFrame) -> dict:
+    """The three logistic stackers fitted on the history rows of a score table."""
     train = table.where(F.col("split") == "history")
-    scored = table.where(F.col("split") == "pending").select("id", "op", "cp", "nb")
-    for name, feats in STACKERS.items():
-        model = fit_logistic(train, feats, "is_click", "__w", C=1.0, max_iter=100)
+    return {name: fit_logistic(train, feats, "is_click", "__w", C=1.0, max_iter=100)
+            for name, feats in STACKERS.items()}
+
+
+def apply_stackers(models: dict, rows: DataFrame) -> DataFrame:
+    scored = rows
+    for name, model in models.items():
         scored = positive_probability(model, scored, name)
     return scored
 
 
+def stacked_probabilities(history: DataFrame, pending: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """``lr1``, ``lr2``, ``lr3`` and ``nb`` for every pending row."""
+    table = score_table(history, pending, campaigns)
+    rows = table.where(F.col("split") == "pending").select("id", "op", "cp", "nb")
+    return apply_stackers(fit_stackers(table), rows)
+
+
 def propensity(history: DataFrame, pending: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Blended click propensity per pending row (not clipped to [0, 1])."""
     probs = stacked_probabilities(history, pending, campaigns)

@@ -55,19 +55,20 @@ def _accuracy(scored: DataFrame) -> float:
     return accuracy(scored, "label", "__p", 0.5).first()["accuracy"]
 
 
-def compare_families(train: DataFrame, parallelism: int = 8) -> dict[str, float]:
+def compare_families(train: DataFrame, parallelism: int = 16) -> dict[str, float]:
     return {name: cv_metric(train, make, _accuracy, "fold", FOLDS, parallelism) for name, make in FAMILIES.items()}
 
 
 def loan_approval_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                      parallelism: int = 8) -> DataFrame:
+                      parallelism: int = 16) -> DataFrame:
     """Score new applications with the family of higher cross-validated accuracy.
 
     Writes ``(loan_id, loan_status)`` as a headed CSV and the per-family
     accuracies as a small report table beside it.
     """
     root = (out_dir or f"{checkpoint_root(spark)}/tabprop-jobs/loan_approval").rstrip("/")
-    table = model_table(spark, data_dir).checkpoint(eager=True).persist()
+    checkpoint_root(spark)
+    table = model_table(spark, data_dir).checkpoint(eager=True)
     train = stratified_folds(table.where(F.col("split") == "train"), "loan_id", "label", FOLDS, SEED).persist()
     scores = compare_families(train, parallelism)
     best = max(sorted(scores), key=lambda k: scores[k])

@@ -20,6 +20,7 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="tabprop-tests-")
     session = build_session("tabprop-tests", master="local[4]", conf={
         "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
         "spark.default.parallelism": "8",
         "spark.checkpoint.dir": f"{scratch}/checkpoints",
         "spark.sql.warehouse.dir": f"{scratch}/warehouse",
