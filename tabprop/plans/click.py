@@ -60,19 +60,33 @@ def campaign_profile(campaigns: DataFrame) -> DataFrame:
         F.bool_or(contains_any("subject", HACK_WORDS)).alias("has_hackathon"))
 
 
-def user_stats(history: DataFrame) -> DataFrame:
+def pair_stats(history: DataFrame) -> DataFrame:
+    """Per (user, campaign): sends, clicks, opens and rows with a known open flag.
+
+    User and type statistics are both sums over this table, so the history is
+    scanned and shuffled once for both; the pair key also spreads a very
+    active user over many campaigns.
+    """
+    return history.groupBy("user_id", "campaign_id").agg(
+        F.count(F.lit(1)).alias("p_sends"), F.sum("is_click").alias("p_clicks"),
+        F.count_if(F.col("is_open") == 1).alias("p_opens"), F.count("is_open").alias("p_known"))
+
+
+def _sum_stats(pairs: DataFrame, key: str, prefix: str) -> DataFrame:
+    return pairs.groupBy(key).agg(*[F.sum(f"p_{m}").alias(f"{prefix}_{m}")
+                                    for m in ("sends", "clicks", "opens", "known")])
+
+
+def user_stats(history: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
     """Per user: sends, clicks, opens and rows with a known open flag."""
-    return history.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("u_sends"), F.sum("is_click").alias("u_clicks"),
-        F.count_if(F.col("is_open") == 1).alias("u_opens"), F.count("is_open").alias("u_known"))
+    return _sum_stats(pairs if pairs is not None else pair_stats(history), "user_id", "u")
 
 
-def type_stats(history: DataFrame, profile: DataFrame) -> DataFrame:
+def type_stats(history: DataFrame, profile: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
     """Per communication type of the history rows' campaigns, the same counts."""
-    typed = history.join(profile.select("campaign_id", "communication_type"), "campaign_id", "inner")
-    return typed.where(F.col("communication_type").isNotNull()).groupBy("communication_type").agg(
-        F.count(F.lit(1)).alias("t_sends"), F.sum("is_click").alias("t_clicks"),
-        F.count_if(F.col("is_open") == 1).alias("t_opens"), F.count("is_open").alias("t_known"))
+    pairs = pairs if pairs is not None else pair_stats(history)
+    typed = pairs.join(profile.select("campaign_id", "communication_type"), "campaign_id", "inner")
+    return _sum_stats(typed.where(F.col("communication_type").isNotNull()), "communication_type", "t")
 
 
 def _rate(num: str, den: str):
@@ -83,8 +97,9 @@ def with_rates(rows: DataFrame, history: DataFrame, profile: DataFrame) -> DataF
     """Add ``cp`` and ``op``: the user's click and open rate over history, else the
     rate of the campaign's type, else 0. History rows include their own label."""
     typed = rows.join(profile.select("campaign_id", "communication_type"), "campaign_id", "left")
-    joined = (typed.join(user_stats(history), "user_id", "left")
-              .join(type_stats(history, profile), "communication_type", "left"))
+    pairs = pair_stats(history)
+    joined = (typed.join(user_stats(history, pairs), "user_id", "left")
+              .join(type_stats(history, profile, pairs), "communication_type", "left"))
     return joined.withColumns({
         "cp": F.coalesce(_rate("u_clicks", "u_sends"), _rate("t_clicks", "t_sends"), F.lit(0.0)),
         "op": F.coalesce(_rate("u_opens", "u_known"), _rate("t_opens", "t_known"), F.lit(0.0)),
@@ -212,7 +227,9 @@ def leave_one_out_user_click_rates(spark: SparkSession, data_dir: str) -> DataFr
     d = ClickData.load(spark, data_dir)
     h = d.history
     typed = h.join(d.profile.select("campaign_id", "communication_type"), "campaign_id", "left")
-    j = typed.join(user_stats(h), "user_id", "left").join(type_stats(h, d.profile), "communication_type", "left")
+    pairs = pair_stats(h)
+    j = typed.join(user_stats(h, pairs), "user_id", "left").join(type_stats(h, d.profile, pairs),
+                                                                  "communication_type", "left")
     own_open = F.coalesce(F.col("is_open"), F.lit(0))
     own_known = F.col("is_open").isNotNull().cast("int")
 

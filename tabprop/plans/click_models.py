@@ -75,3 +75,40 @@ def click_propensity_job(spark: SparkSession, data_dir: str, out_dir: str | None
     fp = input_fingerprint(d.sends.unionByName(d.pending_raw, allowMissingColumns=True), "click_propensity")
     write_scores(scores, "id", "is_click", root, fp)
     return read_committed(spark, root, "id string, is_click double", {"header": "true"})
+
+
+def holdout_scores(history: DataFrame, campaigns: DataFrame, holdout_share: float = 0.2) -> DataFrame:
+    """Train on history sent before a cut-off and score the later history.
+
+    The cut-off is the approximate ``1 - holdout_share`` quantile of valid send
+    times, so the later part holds about that share of rows. Returns the later
+    rows with their label, every first-level score, the three stackers and the
+    blend, plus the cut-off.
+    """
+    from tabprop.functions.columns import send_time
+
+    micros = F.unix_micros(send_time("send_date").cast("timestamp"))
+    timed = history.withColumn("__t", micros).where(F.col("__t").isNotNull())
+    cut = timed.agg(F.percentile_approx("__t", 1.0 - holdout_share, 10000).alias("__cut"))
+    split = timed.crossJoin(cut)
+    early = split.where(F.col("__t") < F.col("__cut")).drop("__t", "__cut")
+    late = split.where(F.col("__t") >= F.col("__cut"))
+    pending = late.select("id", "user_id", "campaign_id", "send_date", "received_at")
+    probs = blend_weighted(stacked_probabilities(early, pending, campaigns), BLEND, "blend")
+    labels = late.select("id", "is_click", F.timestamp_micros("__cut").cast("timestamp_ntz").alias("cutoff"))
+    return probs.join(labels, "id")
+
+
+def click_blend_holdout_auc(spark: SparkSession, data_dir: str, holdout_share: float = 0.2) -> DataFrame:
+    """Exact ROC AUC on the latest sends of the blend, each stacker and each
+    first-level score, all trained only on earlier sends."""
+    from tabprop.operators.metrics import roc_auc
+
+    d = ClickData.load(spark, data_dir)
+    scored = holdout_scores(d.history, d.campaigns, holdout_share)
+    names = ["blend", "lr1", "lr2", "lr3", "cp", "op", "nb"]
+    long = scored.select("cutoff", "is_click", F.explode(F.array(*[
+        F.struct(F.lit(n).alias("score_name"), F.col(n).cast("double").alias("score")) for n in names])).alias("s")
+    ).select("cutoff", "is_click", "s.*")
+    return roc_auc(long, "is_click", "score", by=["cutoff", "score_name"]).select(
+        "cutoff", "score_name", "rows", "positives", "auc")
