@@ -141,3 +141,24 @@ def value_text(col: Column | str, dtype: str) -> Column:
 def seeded_hash(seed: int, *cols: Column | str) -> Column:
     """A repeatable pseudo-random 64-bit number per row, fixed by ``seed`` and the key."""
     return F.xxhash64(F.lit(int(seed)), *[_c(c) for c in cols])
+
+
+def powers(col: Column | str, degrees: Sequence[int]) -> list[Column]:
+    """``col`` raised to each degree by repeated multiplication (null stays null)."""
+    c = _c(col)
+    out = []
+    for d in degrees:
+        p = c
+        for _ in range(d - 1):
+            p = p * c
+        out.append(p)
+    return out
+
+
+def interact(cols: Sequence[Column | str], op: str = "product") -> Column:
+    """Product or sum of columns; a null in any input gives null."""
+    cs = [_c(c) for c in cols]
+    out = cs[0]
+    for c in cs[1:]:
+        out = out * c if op == "product" else out + c
+    return out

@@ -77,3 +77,19 @@ def split_known(df: DataFrame, history: DataFrame, key: str) -> tuple[DataFrame,
     """Rows whose key occurs in ``history`` and rows whose key does not."""
     keys = history.select(key).where(F.col(key).isNotNull())
     return df.join(keys, key, "left_semi"), df.join(keys, key, "left_anti")
+
+
+def lookup_composite(df: DataFrame, table: DataFrame, keys: Mapping[str, Column], value: str, out: str,
+                     default: object = None, matched: str = "matched") -> DataFrame:
+    """Look ``value`` up by several (possibly computed) keys with plain equality.
+
+    ``keys`` maps each key column of ``table`` to the expression giving it on
+    ``df``. A null or unseen key takes ``default`` and sets ``matched`` false.
+    """
+    staged = df.withColumns({f"__k_{k}": expr for k, expr in keys.items()})
+    right = table.select(*[F.col(k).alias(f"__k_{k}") for k in keys], F.col(value).alias("__v"),
+                         F.lit(True).alias("__hit"))
+    joined = staged.join(right, [f"__k_{k}" for k in keys], "left")
+    return (joined.withColumns({out: F.coalesce(F.col("__v"), F.lit(default)) if default is not None else F.col("__v"),
+                                matched: F.coalesce(F.col("__hit"), F.lit(False))})
+            .drop("__v", "__hit", *[f"__k_{k}" for k in keys]))

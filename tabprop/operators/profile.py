@@ -233,3 +233,36 @@ def table_summary(df: DataFrame, target: str, value: str) -> DataFrame:
     """Row count, positive count, positive rate and mean of ``value``."""
     return df.agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col(target) == 1).cast("bigint").alias("positives"),
                   F.avg(target).alias("rate"), F.avg(value).alias("mean_value"))
+
+
+def rate_matrix(df: DataFrame, row: str, column: str, target: str, values: Sequence | None = None) -> DataFrame:
+    """Mean target per (row, column) pair present in the data, as a long table.
+
+    With ``values`` (a given, bounded list of column keys) the result is
+    pivoted to one column per value; absent pairs are null.
+    """
+    if values is None:
+        return df.groupBy(row, column).agg(F.avg(target).alias("rate"), F.count(F.lit(1)).alias("count"))
+    return df.groupBy(row).pivot(column, list(values)).agg(F.avg(target))
+
+
+def value_share_with_base(df: DataFrame, cols: Sequence[str], base: DataFrame, count_name: str = "count",
+                          name: str = "column_name") -> DataFrame:
+    """Counts per non-null value of ``df`` divided by the row count of ``base``
+    (another table), the form some reports use."""
+    total = base.select(F.count(F.lit(1)).alias("__total"))
+    long = unpivot_text(df, cols, name=name).where(F.col("value").isNotNull())
+    counts = long.groupBy(name, "value").agg(F.count(F.lit(1)).alias(count_name))
+    return counts.crossJoin(total).select(
+        name, "value", count_name, (F.col(count_name) / F.col("__total")).cast("double").alias("share"))
+
+
+def conditional_share(df: DataFrame, cols: Sequence[str], cond: Column, name: str = "field") -> DataFrame:
+    """Share of the rows meeting ``cond`` that carry each non-null value of each
+    column; the denominator counts every such row, nulls included."""
+    kept = df.where(cond)
+    total = kept.agg(F.count(F.lit(1)).alias("__n"))
+    long = unpivot_text(kept, cols, name=name).where(F.col("value").isNotNull())
+    counts = long.groupBy(name, "value").agg(F.count(F.lit(1)).alias("count"))
+    return counts.crossJoin(total).select(name, "value", "count",
+                                          (F.col("count") / F.col("__n")).cast("double").alias("share"))
