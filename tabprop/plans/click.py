@@ -393,7 +393,7 @@ def approx_user_send_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
                     ).select(F.col("z.q").cast("double").alias("q"), F.col("z.s").cast("double").alias("sends_per_user"))
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------- expected results as SQL (DuckDB)
 # Each constant states one query's result over views named like the tables.
 
 def _unpivot_sql(src: str, fields: list[str], keep: str = "") -> str:

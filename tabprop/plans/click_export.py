@@ -97,7 +97,7 @@ def read_ffm(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_committed(spark, out_dir, "value string")
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------- expected results as SQL (DuckDB)
 # Each constant states one query's result over views named like the tables.
 
 CAMPAIGN_EQUAL_WIDTH_BINS_SQL = "WITH r AS (SELECT " + ", ".join(

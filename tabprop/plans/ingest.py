@@ -118,7 +118,7 @@ def incomplete_row_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------- expected results as SQL (DuckDB)
 # Each constant states one query's result over views named like the tables.
 
 _VALID_SQL = ("(regexp_full_match(send_date, '\\d{2}-\\d{2}-\\d{4} \\d{2}:\\d{2}') "

@@ -195,7 +195,7 @@ def loan_pairwise_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairwise_crosstab(train, CROSSTAB_COLS, "applications")
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------- expected results as SQL (DuckDB)
 # Each constant states one query's result over views named like the tables.
 
 _LABEL_SQL = "CASE WHEN loan_status = 'Y' THEN 1 ELSE 0 END"

@@ -17,7 +17,8 @@ from tabprop.operators.sampling import stratified_folds
 from tabprop.operators.tuning import cv_metric
 from tabprop.plans import loan
 from tabprop.session import checkpoint_root
-from tabprop.sources.sinks import input_fingerprint, read_committed, write_committed, write_scores
+from tabprop.sources.sinks import (committed_attempt, input_fingerprint, read_committed, write_committed,
+                                   write_scores)
 
 TEXT = ["gender", "married", "dependents", "education", "self_employed", "property_area"]
 NUMERIC = ["applicant_income", "coapplicant_income", "loan_amount", "loan_amount_term", "credit_history",
@@ -67,6 +68,9 @@ def loan_approval_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     accuracies as a small report table beside it.
     """
     root = (out_dir or f"{checkpoint_root(spark)}/tabprop-jobs/loan_approval").rstrip("/")
+    fp = input_fingerprint(loan.all_apps(spark, data_dir), "loan_approval")
+    if committed_attempt(spark, f"{root}/scores", fp) is not None:
+        return read_committed(spark, f"{root}/scores")
     checkpoint_root(spark)
     table = model_table(spark, data_dir).checkpoint(eager=True)
     train = stratified_folds(table.where(F.col("split") == "train"), "loan_id", "label", FOLDS, SEED).persist()
@@ -75,7 +79,6 @@ def loan_approval_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     model = FAMILIES[best](train).fit(train)
     scored = positive_probability(model, table.where(F.col("split") == "test"), "probability").select(
         "loan_id", "probability", F.when(F.col("probability") >= 0.5, "Y").otherwise("N").alias("loan_status"))
-    fp = input_fingerprint(table, "loan_approval")
     report = spark.createDataFrame([(k, float(v), k == best) for k, v in scores.items()],
                                    "family string, cv_accuracy double, kept boolean")
     write_committed(report.coalesce(1), f"{root}/report", "parquet", fp)
@@ -87,3 +90,12 @@ def loan_approval_job(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def family_report(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_committed(spark, f"{out_dir.rstrip('/')}/report")
+
+
+def loan_family_cv_accuracy(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                            parallelism: int = 16) -> DataFrame:
+    """Mean five-fold accuracy of each model family and which one the approval
+    job keeps (the job runs first unless its report is already committed)."""
+    root = (out_dir or f"{checkpoint_root(spark)}/tabprop-jobs/loan_approval").rstrip("/")
+    loan_approval_job(spark, data_dir, root, parallelism)
+    return family_report(spark, root)

@@ -208,7 +208,7 @@ def age_auc_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     return roc_auc(p, "stroke", "age", by=["gender"]).select("gender", "rows", "positives", "auc")
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------- expected results as SQL (DuckDB)
 # Each constant states one query's result over views named like the tables.
 
 _TRAIN_SQL = "tp AS (SELECT DISTINCT * FROM patients)"

@@ -96,7 +96,7 @@ def streaming_campaign_hourly_activity(spark: SparkSession, data_dir: str, out_d
                       "sends", "opens", "clicks")
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------- expected results as SQL (DuckDB)
 # Each constant states one query's final result over views named like the tables.
 
 STREAMING_CAMPAIGN_HOURLY_ACTIVITY_SQL = """SELECT campaign_id,

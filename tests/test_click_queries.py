@@ -28,10 +28,10 @@ CASES = [
 
 
 @pytest.mark.parametrize("fn,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf001, fn, sql):
+def test_matches_sql(spark, sf001, fn, sql):
     check_query(spark, fn, sql, sf001)
 
 
 @pytest.mark.parametrize("fn,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql_on_odd_rows(spark, odd_dir, fn, sql):
+def test_matches_sql_on_odd_rows(spark, odd_dir, fn, sql):
     check_query(spark, fn, sql, odd_dir)

@@ -16,7 +16,7 @@ def _fresh():
 
 @pytest.mark.parametrize("name", ["ingest_email_sends", "ingest_pending_sends", "ingest_campaigns"])
 @pytest.mark.parametrize("where", ["sf001", "odd_dir"])
-def test_ingest_matches_reference_sql(spark, request, name, where):
+def test_ingest_matches_sql(spark, request, name, where):
     data_dir = request.getfixturevalue(where)
     out = _fresh()
     fn = getattr(ingest, name)
@@ -68,7 +68,7 @@ def test_streaming_user_rates_equal_batch_rates(spark, request, where):
                 data_dir)
 
 
-def test_streaming_hourly_activity_matches_reference_sql(spark, odd_dir):
+def test_streaming_hourly_activity_matches_sql(spark, odd_dir):
     out = _fresh()
     check_query(spark, lambda s, d: sends.streaming_campaign_hourly_activity(s, d, out),
                 sends.STREAMING_CAMPAIGN_HOURLY_ACTIVITY_SQL, odd_dir)
@@ -92,12 +92,12 @@ def test_streaming_restart_does_not_double_count(spark, tmp_path, odd_dir):
     assert sorted(map(tuple, after)) == sorted(map(tuple, again))
 
 
-def test_campaign_bins_match_reference_sql(spark, odd_dir, sf001):
+def test_campaign_bins_match_sql(spark, odd_dir, sf001):
     for d in (odd_dir, sf001):
         check_query(spark, click_export.campaign_equal_width_bins, click_export.CAMPAIGN_EQUAL_WIDTH_BINS_SQL, d)
 
 
-def test_null_and_incomplete_profiles_match_reference_sql(spark, odd_dir):
+def test_null_and_incomplete_profiles_match_sql(spark, odd_dir):
     check_query(spark, ingest.null_profile_report, ingest.NULL_PROFILE_SQL, odd_dir)
     check_query(spark, ingest.incomplete_row_share, ingest.INCOMPLETE_ROW_SHARE_SQL, odd_dir)
 

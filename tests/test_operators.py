@@ -132,7 +132,7 @@ def test_bayes_worked_example(spark):
 
 
 def _newton_logistic(x, y, w, C):
-    """Reference solution of |b|^2/2 + C * sum(w * logloss), intercept unpenalised."""
+    """Exact solution of |b|^2/2 + C * sum(w * logloss), intercept unpenalised."""
     import numpy as np
     X = np.hstack([x, np.ones((len(x), 1))])
     beta = np.zeros(X.shape[1])
