@@ -19,13 +19,16 @@ def _c(col: Column | str) -> Column:
 
 
 def send_date_day(col: Column | str) -> Column:
-    """The date of a ``dd-MM-yyyy HH:mm`` text, null unless the whole text is valid."""
+    """The date of a ``dd-MM-yyyy HH:mm`` text, null unless the whole text is valid.
+
+    One pattern check and one strict date parse per row; an impossible date
+    (31-02) or time (24:00, 10:60) gives null.
+    """
     c = _c(col)
     hour = F.substring(c, 12, 2).try_cast("int")
     minute = F.substring(c, 15, 2).try_cast("int")
-    day = F.try_to_date(F.substring(c, 1, 10), "dd-MM-yyyy")
-    ok = c.rlike(SEND_DATE_PATTERN) & day.isNotNull() & (hour < 24) & (minute < 60)
-    return F.when(ok, day)
+    shape_ok = c.rlike(SEND_DATE_PATTERN) & (hour < 24) & (minute < 60)
+    return F.when(shape_ok, F.try_to_date(F.substring(c, 1, 10), "dd-MM-yyyy"))
 
 
 def send_time(col: Column | str) -> Column:
@@ -35,10 +38,9 @@ def send_time(col: Column | str) -> Column:
     ``31-02-2026 10:00``, ``7-3-2026 8:05``, ``NA`` and blanks are all null.
     """
     c = _c(col)
-    day = send_date_day(c)
-    return F.when(day.isNotNull(), F.make_timestamp_ntz(
-        F.year(day), F.month(day), F.dayofmonth(day),
-        F.substring(c, 12, 2).cast("int"), F.substring(c, 15, 2).cast("int"), F.lit(0)))
+    clock = F.make_dt_interval(F.lit(0), F.substring(c, 12, 2).try_cast("int"),
+                               F.substring(c, 15, 2).try_cast("int"), F.lit(0))
+    return send_date_day(c).cast("timestamp_ntz") + clock
 
 
 def send_hour(col: Column | str) -> Column:

@@ -93,11 +93,17 @@ def _rate(num: str, den: str):
     return F.try_divide(F.col(num).cast("double"), F.nullif(F.col(den), F.lit(0)))
 
 
-def with_rates(rows: DataFrame, history: DataFrame, profile: DataFrame) -> DataFrame:
+def campaign_stats(pairs: DataFrame) -> DataFrame:
+    """Per campaign: history sends and clicks (sums over the pair table)."""
+    return pairs.groupBy("campaign_id").agg(F.sum("p_sends").alias("h_sends"), F.sum("p_clicks").alias("h_clicks"))
+
+
+def with_rates(rows: DataFrame, history: DataFrame, profile: DataFrame,
+               pairs: DataFrame | None = None) -> DataFrame:
     """Add ``cp`` and ``op``: the user's click and open rate over history, else the
     rate of the campaign's type, else 0. History rows include their own label."""
     typed = rows.join(profile.select("campaign_id", "communication_type"), "campaign_id", "left")
-    pairs = pair_stats(history)
+    pairs = pairs if pairs is not None else pair_stats(history)
     joined = (typed.join(user_stats(history, pairs), "user_id", "left")
               .join(type_stats(history, profile, pairs), "communication_type", "left"))
     return joined.withColumns({
@@ -111,44 +117,46 @@ def all_rows(history: DataFrame, pending: DataFrame) -> DataFrame:
     return stack_splits({"history": history, "pending": pending})
 
 
-def campaign_share(history: DataFrame, pending: DataFrame) -> DataFrame:
+def campaign_share(history: DataFrame, pending: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
     """Rows per campaign over history and pending, and their share of all rows."""
-    rows = all_rows(history.select("id", "campaign_id"), pending.select("id", "campaign_id"))
-    counts = rows.groupBy("campaign_id").agg(F.count(F.lit(1)).alias("sends"))
-    total = rows.agg(F.count(F.lit(1)).alias("__total"))
+    pairs = pairs if pairs is not None else pair_stats(history)
+    hist = campaign_stats(pairs).select("campaign_id", F.col("h_sends").alias("__n"))
+    pend = pending.groupBy("campaign_id").agg(F.count(F.lit(1)).alias("__n"))
+    counts = hist.unionByName(pend).groupBy("campaign_id").agg(F.sum("__n").cast("bigint").alias("sends"))
+    total = counts.agg(F.sum("sends").alias("__total"))
     return counts.crossJoin(total).select(
         "campaign_id", "sends", (F.col("sends") / F.col("__total")).cast("double").alias("share"))
 
 
-def clicked_rows(history: DataFrame, profile: DataFrame) -> DataFrame:
-    """Clicked history rows with their campaign attributes (null without a campaign row)."""
-    return (history.where(F.col("is_click") == 1).select("id", "campaign_id")
-            .join(profile.select("campaign_id", *ATTRIBUTES), "campaign_id", "left"))
-
-
-def attribute_likelihoods(history: DataFrame, profile: DataFrame, fields: list[str]) -> DataFrame:
+def attribute_likelihoods(history: DataFrame, profile: DataFrame, fields: list[str],
+                          pairs: DataFrame | None = None) -> DataFrame:
     """Share of clicked history rows carrying each non-null value of each field.
 
     The denominator counts every clicked row, including those whose value is null.
+    Attributes belong to campaigns, so clicks are first summed per campaign.
     """
-    clicked = clicked_rows(history, profile)
-    total = clicked.agg(F.count(F.lit(1)).alias("__n"))
-    long = unpivot_text(clicked, fields, name="field").where(F.col("value").isNotNull())
-    counts = long.groupBy("field", "value").agg(F.count(F.lit(1)).alias("clicked"))
+    pairs = pairs if pairs is not None else pair_stats(history)
+    clicked = (campaign_stats(pairs).where(F.col("h_clicks") > 0)
+               .join(profile.select("campaign_id", *ATTRIBUTES), "campaign_id", "left"))
+    total = clicked.agg(F.sum("h_clicks").alias("__n"))
+    long = unpivot_text(clicked, fields, keep=["h_clicks"], name="field").where(F.col("value").isNotNull())
+    counts = long.groupBy("field", "value").agg(F.sum("h_clicks").cast("bigint").alias("clicked"))
     return counts.crossJoin(total).select(
         "field", "value", "clicked", (F.col("clicked") / F.col("__n")).cast("double").alias("likelihood"))
 
 
-def bayes_campaign_factor(history: DataFrame, pending: DataFrame, profile: DataFrame) -> DataFrame:
+def bayes_campaign_factor(history: DataFrame, pending: DataFrame, profile: DataFrame,
+                          pairs: DataFrame | None = None) -> DataFrame:
     """Per campaign id seen in history or pending: product of its five attribute
     likelihoods divided by its share of all rows.
 
     A value that no clicked row has, or a null value, takes the mean likelihood
     of the field's known values. The factor is null when history has no click.
     """
-    lik = attribute_likelihoods(history, profile, ATTRIBUTES)
+    pairs = pairs if pairs is not None else pair_stats(history)
+    lik = attribute_likelihoods(history, profile, ATTRIBUTES, pairs)
     fallback = lik.groupBy("field").agg(F.avg("likelihood").alias("__fallback"))
-    share = campaign_share(history, pending)
+    share = campaign_share(history, pending, pairs)
     attrs = share.select("campaign_id").join(profile.select("campaign_id", *ATTRIBUTES), "campaign_id", "left")
     long = unpivot_text(attrs, ATTRIBUTES, keep=["campaign_id"], name="field")
     looked = (long.join(lik.select("field", "value", "likelihood"), ["field", "value"], "left")
@@ -168,8 +176,9 @@ def first_level_scores(history: DataFrame, pending: DataFrame, profile: DataFram
     """
     rows = all_rows(history.select("id", "user_id", "campaign_id", "is_click"),
                     pending.select("id", "user_id", "campaign_id"))
-    rated = with_rates(rows, history, profile)
-    factor = bayes_campaign_factor(history, pending, profile)
+    pairs = pair_stats(history)
+    rated = with_rates(rows, history, profile, pairs)
+    factor = bayes_campaign_factor(history, pending, profile, pairs)
     return (rated.join(factor, "campaign_id", "left")
             .withColumn("nb", F.col("cp") * F.col("nb_factor")).drop("nb_factor"))
 
@@ -209,12 +218,13 @@ def click_bayes_item_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     d = ClickData.load(spark, data_dir)
     h, p = d.history, d.pending
     rows = all_rows(h.select("id", "user_id", "campaign_id"), p.select("id", "user_id", "campaign_id"))
-    rated = with_rates(rows, h, d.profile)
-    pair = h.groupBy("user_id", "campaign_id").agg(F.avg("is_click").alias("__pair"))
-    clicks = h.where(F.col("is_click") == 1)
-    n_clicks = clicks.agg(F.count(F.lit(1)).alias("__n"))
-    click_share = clicks.groupBy("campaign_id").agg(F.count(F.lit(1)).alias("__c"))
-    share = campaign_share(h, p).select("campaign_id", F.col("share").alias("__pc"))
+    pairs = pair_stats(h)
+    rated = with_rates(rows, h, d.profile, pairs)
+    pair = pairs.select("user_id", "campaign_id", (F.col("p_clicks") / F.col("p_sends")).alias("__pair"))
+    per_campaign = campaign_stats(pairs)
+    n_clicks = per_campaign.agg(F.coalesce(F.sum("h_clicks"), F.lit(0)).alias("__n"))
+    click_share = per_campaign.where(F.col("h_clicks") > 0).select("campaign_id", F.col("h_clicks").alias("__c"))
+    share = campaign_share(h, p, pairs).select("campaign_id", F.col("share").alias("__pc"))
     out = (rated.join(pair, ["user_id", "campaign_id"], "left")
            .join(click_share, "campaign_id", "left").join(share, "campaign_id", "left").crossJoin(n_clicks))
     r_or_s = F.coalesce(F.col("__pair"), F.coalesce(F.col("__c"), F.lit(0)) / F.col("__n"))

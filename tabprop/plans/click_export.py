@@ -11,6 +11,7 @@ from tabprop.functions.columns import value_text
 from tabprop.operators.encode import equal_width_bins, field_dictionary, ordinal_dictionary
 from tabprop.operators.sampling import shuffle_positions
 from tabprop.plans.click import ATTRIBUTES, ClickData, all_rows, send_features, with_rates
+from tabprop.session import materialise
 from tabprop.sources.sinks import input_fingerprint, read_committed, write_lines
 
 COUNTS = ["total_links", "no_of_internal_links", "no_of_images", "no_of_sections"]
@@ -28,6 +29,9 @@ def ffm_rows(d: ClickData) -> DataFrame:
                     p.select("id", "user_id", "campaign_id", "send_date"))
     rated = with_rates(rows, h, d.profile).drop("communication_type")
     feats = send_features(rated, d.profile).join(d.profile.select("campaign_id", *ATTRIBUTES), "campaign_id", "left")
+    # The bin ranges, the dictionary and the lines all read these rows: write them
+    # once to the shared checkpoint folder instead of recomputing them per use.
+    feats = materialise(feats)
     binned = equal_width_bins(feats, BINNED, 6, suffix="_bin")
     values = {f: F.coalesce(value_text(f"{f}_bin" if f in BINNED else f,
                                        "int" if f in BINNED else dict(binned.dtypes)[f]), F.lit(MISSING))
@@ -59,9 +63,10 @@ def ffm_lines(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
 def export_ffm(spark: SparkSession, data_dir: str, out_dir: str) -> str:
     """Write the export lines as text part files, once per input fingerprint."""
     d = ClickData.load(spark, data_dir)
+    fp = input_fingerprint(d.sends.unionByName(d.pending_raw, allowMissingColumns=True), "ffm")
     rows = ffm_rows(d)
     lines = ffm_lines(rows, dictionary_of(rows))
-    return write_lines(lines, "line", out_dir, input_fingerprint(rows, "ffm"))
+    return write_lines(lines, "line", out_dir, fp)
 
 
 # ---------------------------------------------------------------- queries

@@ -9,12 +9,14 @@ three fits read it many times.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabprop.operators.models import blend_weighted, class_weight_column, fit_logistic, positive_probability
 from tabprop.plans.click import ClickData, campaign_profile, first_level_scores
-from tabprop.session import checkpoint_root
+from tabprop.session import checkpoint_root, materialise
 from tabprop.sources.sinks import input_fingerprint, read_committed, write_scores
 
 # Feature sets of the three stackers and the blend weights (the Bayes score
@@ -29,15 +31,19 @@ def score_table(history: DataFrame, pending: DataFrame, campaigns: DataFrame) ->
     scores = first_level_scores(history, pending, campaign_profile(campaigns))
     scores = scores.withColumns({"nb": F.coalesce(F.col("nb"), F.lit(0.0)),
                                  "__w": class_weight_column("is_click", CLASS_WEIGHTS)})
-    checkpoint_root(history.sparkSession)
-    return scores.checkpoint(eager=True)
+    return materialise(scores)
 
 
 def fit_stackers(table: DataFrame) -> dict:
-    """The three logistic stackers fitted on the history rows of a score table."""
+    """The three logistic stackers fitted on the history rows of a score table.
+
+    The fits are independent, so they are submitted together and share the cluster.
+    """
     train = table.where(F.col("split") == "history")
-    return {name: fit_logistic(train, feats, "is_click", "__w", C=1.0, max_iter=100)
-            for name, feats in STACKERS.items()}
+    with ThreadPoolExecutor(max_workers=len(STACKERS)) as pool:
+        futures = {name: pool.submit(fit_logistic, train, feats, "is_click", "__w", 1.0, 100)
+                   for name, feats in STACKERS.items()}
+        return {name: f.result() for name, f in futures.items()}
 
 
 def apply_stackers(models: dict, rows: DataFrame) -> DataFrame:
@@ -88,7 +94,7 @@ def holdout_scores(history: DataFrame, campaigns: DataFrame, holdout_share: floa
     from tabprop.functions.columns import send_time
 
     micros = F.unix_micros(send_time("send_date").cast("timestamp"))
-    timed = history.withColumn("__t", micros).where(F.col("__t").isNotNull())
+    timed = materialise(history.withColumn("__t", micros).where(F.col("__t").isNotNull()))
     cut = timed.agg(F.percentile_approx("__t", 1.0 - holdout_share, 10000).alias("__cut"))
     split = timed.crossJoin(cut)
     early = split.where(F.col("__t") < F.col("__cut")).drop("__t", "__cut")
@@ -96,7 +102,7 @@ def holdout_scores(history: DataFrame, campaigns: DataFrame, holdout_share: floa
     pending = late.select("id", "user_id", "campaign_id", "send_date", "received_at")
     probs = blend_weighted(stacked_probabilities(early, pending, campaigns), BLEND, "blend")
     labels = late.select("id", "is_click", F.timestamp_micros("__cut").cast("timestamp_ntz").alias("cutoff"))
-    return probs.join(labels, "id")
+    return materialise(probs.join(labels, "id"))
 
 
 def click_blend_holdout_auc(spark: SparkSession, data_dir: str, holdout_share: float = 0.2) -> DataFrame:

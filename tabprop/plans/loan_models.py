@@ -16,7 +16,7 @@ from tabprop.operators.models import FEATURES, positive_probability, random_fore
 from tabprop.operators.sampling import stratified_folds
 from tabprop.operators.tuning import cv_metric
 from tabprop.plans import loan
-from tabprop.session import checkpoint_root
+from tabprop.session import checkpoint_root, materialise
 from tabprop.sources.sinks import (committed_attempt, input_fingerprint, read_committed, write_committed,
                                    write_scores)
 
@@ -71,8 +71,7 @@ def loan_approval_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     fp = input_fingerprint(loan.all_apps(spark, data_dir), "loan_approval")
     if committed_attempt(spark, f"{root}/scores", fp) is not None:
         return read_committed(spark, f"{root}/scores")
-    checkpoint_root(spark)
-    table = model_table(spark, data_dir).checkpoint(eager=True)
+    table = materialise(model_table(spark, data_dir))
     train = stratified_folds(table.where(F.col("split") == "train"), "loan_id", "label", FOLDS, SEED).persist()
     scores = compare_families(train, parallelism)
     best = max(sorted(scores), key=lambda k: scores[k])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on: adaptive execution re-plans joins and coalesces
 # shuffle partitions at run time, splits skewed join partitions (one shared
@@ -41,3 +41,18 @@ def checkpoint_root(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
     spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
+
+
+def materialise(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    The rows are cached while the checkpoint is written, so the plan runs once
+    (an uncached checkpoint computes it a second time for the write); the cache
+    is dropped afterwards because the checkpoint files serve every later read
+    and survive the loss of executors.
+    """
+    checkpoint_root(df.sparkSession)
+    cached = df.persist()
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
