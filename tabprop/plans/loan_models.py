@@ -4,6 +4,8 @@ applications."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import Imputer, VectorAssembler
@@ -30,7 +32,7 @@ SEED = 1001
 
 
 def model_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    prepared = loan.loan_feature_prep(spark, data_dir)
+    prepared = materialise(loan.loan_feature_prep(spark, data_dir))
     return apply_codes(prepared, ordinal_dictionary(prepared, TEXT), TEXT, suffix="_code")
 
 
@@ -57,7 +59,12 @@ def _accuracy(scored: DataFrame) -> float:
 
 
 def compare_families(train: DataFrame, parallelism: int = 16) -> dict[str, float]:
-    return {name: cv_metric(train, make, _accuracy, "fold", FOLDS, parallelism) for name, make in FAMILIES.items()}
+    """Cross-validated accuracy per family; both families' folds are fitted at once."""
+    with ThreadPoolExecutor(max_workers=len(FAMILIES)) as pool:
+        futures = {name: pool.submit(cv_metric, train, make, _accuracy, "fold", FOLDS,
+                                     max(1, parallelism // len(FAMILIES)))
+                   for name, make in FAMILIES.items()}
+        return {name: f.result() for name, f in futures.items()}
 
 
 def loan_approval_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
