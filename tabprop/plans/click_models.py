@@ -80,7 +80,7 @@ def click_propensity_job(spark: SparkSession, data_dir: str, out_dir: str | None
     scores = propensity(d.history, d.pending, d.campaigns)
     fp = input_fingerprint(d.sends.unionByName(d.pending_raw, allowMissingColumns=True), "click_propensity")
     write_scores(scores, "id", "is_click", root, fp)
-    return read_committed(spark, root, "id string, is_click double", {"header": "true"})
+    return read_committed(spark, root, "id string, is_click double", {"header": "true"}, fp)
 
 
 def holdout_scores(history: DataFrame, campaigns: DataFrame, holdout_share: float = 0.2) -> DataFrame:

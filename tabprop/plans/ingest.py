@@ -75,8 +75,9 @@ def ingest_sends(spark: SparkSession, data_dir: str, table: str, out_dir: str |
     cols = ["id", "user_id", "campaign_id", "send_date", "send_ts"]
     cols += ["is_open", "is_click", "received_at"] if labelled else ["received_at"]
     root = _job_dir(spark, out_dir, table)
-    _write_pair(check_sends(raw, labelled), cols, root, input_fingerprint(raw, "ingest", table))
-    return read_committed(spark, f"{root}/clean").select(*cols)
+    fp = input_fingerprint(raw, "ingest", table)
+    _write_pair(check_sends(raw, labelled), cols, root, fp)
+    return read_committed(spark, f"{root}/clean", fingerprint=fp).select(*cols)
 
 
 def quarantine(spark: SparkSession, table: str, out_dir: str | None = None) -> DataFrame:
@@ -98,8 +99,9 @@ def ingest_campaigns(spark: SparkSession, data_dir: str, out_dir: str | None = N
     raw = read_table(spark, data_dir, "campaigns")
     cols = ["campaign_id", "communication_type", *COUNT_COLS, "email_body", "subject", "email_url", "conflicting"]
     root = _job_dir(spark, out_dir, "campaigns")
-    _write_pair(check_campaigns(raw), cols, root, input_fingerprint(raw, "ingest", "campaigns"))
-    return read_committed(spark, f"{root}/clean").select(*cols)
+    fp = input_fingerprint(raw, "ingest", "campaigns")
+    _write_pair(check_campaigns(raw), cols, root, fp)
+    return read_committed(spark, f"{root}/clean", fingerprint=fp).select(*cols)
 
 
 def null_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:

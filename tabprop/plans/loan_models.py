@@ -77,7 +77,7 @@ def loan_approval_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     root = (out_dir or f"{checkpoint_root(spark)}/tabprop-jobs/loan_approval").rstrip("/")
     fp = input_fingerprint(loan.all_apps(spark, data_dir), "loan_approval")
     if committed_attempt(spark, f"{root}/scores", fp) is not None:
-        return read_committed(spark, f"{root}/scores")
+        return read_committed(spark, f"{root}/scores", fingerprint=fp)
     table = materialise(model_table(spark, data_dir))
     train = stratified_folds(table.where(F.col("split") == "train"), "loan_id", "label", FOLDS, SEED).persist()
     scores = compare_families(train, parallelism)
@@ -89,13 +89,15 @@ def loan_approval_job(spark: SparkSession, data_dir: str, out_dir: str | None =
                                    "family string, cv_accuracy double, kept boolean")
     write_committed(report.coalesce(1), f"{root}/report", "parquet", fp)
     write_committed(scored, f"{root}/scores", "parquet", fp)
-    write_scores(read_committed(spark, f"{root}/scores"), "loan_id", "loan_status", f"{root}/csv", fp)
+    write_scores(read_committed(spark, f"{root}/scores", fingerprint=fp), "loan_id", "loan_status",
+                 f"{root}/csv", fp)
     train.unpersist()
-    return read_committed(spark, f"{root}/scores")
+    return read_committed(spark, f"{root}/scores", fingerprint=fp)
 
 
-def family_report(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_committed(spark, f"{out_dir.rstrip('/')}/report")
+def family_report(spark: SparkSession, out_dir: str, fingerprint: str | None = None) -> DataFrame:
+    """The per-family accuracies written by the approval job under ``out_dir``."""
+    return read_committed(spark, f"{out_dir.rstrip('/')}/report", fingerprint=fingerprint)
 
 
 def loan_family_cv_accuracy(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -104,4 +106,4 @@ def loan_family_cv_accuracy(spark: SparkSession, data_dir: str, out_dir: str | N
     job keeps (the job runs first unless its report is already committed)."""
     root = (out_dir or f"{checkpoint_root(spark)}/tabprop-jobs/loan_approval").rstrip("/")
     loan_approval_job(spark, data_dir, root, parallelism)
-    return family_report(spark, root)
+    return family_report(spark, root, input_fingerprint(loan.all_apps(spark, data_dir), "loan_approval"))

@@ -68,10 +68,10 @@ def write_committed(df: DataFrame, out_dir: str, fmt: str = "parquet",
 
 
 def read_committed(spark: SparkSession, out_dir: str, schema=None,
-                   options: dict | None = None) -> DataFrame:
-    """Read the newest committed attempt under ``out_dir``."""
+                   options: dict | None = None, fingerprint: str | None = None) -> DataFrame:
+    """Read the newest committed attempt under ``out_dir`` (for ``fingerprint`` if given)."""
     out_dir = out_dir.rstrip("/")
-    done = committed_attempt(spark, out_dir)
+    done = committed_attempt(spark, out_dir, fingerprint)
     if done is None:
         raise FileNotFoundError(f"no committed output under {out_dir}")
     reader = spark.read.format(done["format"]).options(**(options or {}))

@@ -15,6 +15,8 @@ result table.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,14 +76,19 @@ def hourly_activity_stream(sends: DataFrame) -> DataFrame:
                 F.count_if(F.col("is_click") == 1).cast("bigint").alias("clicks")))
 
 
-def _root(spark: SparkSession, out_dir: str | None, name: str) -> str:
-    return (out_dir or f"{checkpoint_root(spark)}/tabprop-jobs/streaming/{name}").rstrip("/")
+def _root(spark: SparkSession, out_dir: str | None, name: str, data_dir: str) -> str:
+    """The job folder; by default one per input location, since a stream's
+    checkpoint belongs to the source it has read."""
+    if out_dir:
+        return out_dir.rstrip("/")
+    source = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/tabprop-jobs/streaming/{name}/{source}"
 
 
 # ---------------------------------------------------------------- queries
 
 def streaming_user_click_rates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    root = _root(spark, out_dir, "user_click_rates")
+    root = _root(spark, out_dir, "user_click_rates", data_dir)
     out = run_to_end(user_rates_stream(stream_table(spark, data_dir, "email_sends")), root, None)
     return out.select(
         "user_id", "sends", "opens", "clicks",
@@ -90,7 +97,7 @@ def streaming_user_click_rates(spark: SparkSession, data_dir: str, out_dir: str
 
 
 def streaming_campaign_hourly_activity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    root = _root(spark, out_dir, "campaign_hourly_activity")
+    root = _root(spark, out_dir, "campaign_hourly_activity", data_dir)
     out = run_to_end(hourly_activity_stream(stream_table(spark, data_dir, "email_sends")), root, None)
     return out.select("campaign_id", F.col("window_start").cast("timestamp_ntz").alias("window_start"),
                       "sends", "opens", "clicks")

@@ -128,3 +128,11 @@ def test_ffm_lines_round_trip(spark, odd_dir, tmp_path):
         for i, tok in enumerate(tokens[1:]):
             field, code, one = tok.split(":")
             assert int(field) == i and one == "1" and by_code[int(code)][0] == i
+
+
+def test_one_job_folder_keeps_each_inputs_result_apart(spark, odd_dir, sf0001):
+    out = _fresh()
+    small = ingest.ingest_email_sends(spark, sf0001, out).count()
+    odd = ingest.ingest_email_sends(spark, odd_dir, out).count()
+    assert ingest.ingest_email_sends(spark, sf0001, out).count() == small
+    assert ingest.ingest_email_sends(spark, odd_dir, out).count() == odd
