@@ -5,11 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabprop.llm import simhash
-from tabprop.llm.common import read
+from tabprop.llm import simhash, substrings
+from tabprop.llm.common import SEPARATORS, read
 
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate component of every document: 4-word shingles, up to 4 differing bits."""
     groups = simhash.near_duplicates(read(spark, data_dir, "documents"), shingle=4, max_distance=4)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def substring_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that 13-word passages of earlier documents cover, and a digest of the rest."""
+    left = substrings.remove_repeats(read(spark, data_dir, "documents").select("doc_id", "text"), window=13)
+    words = F.regexp_replace(F.btrim(F.coalesce("text", F.lit("")), F.lit(" \t\n\x0b\f\r")), SEPARATORS, " ")
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
