@@ -26,6 +26,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabprop.llm.common import stored
+
 CELLS = 1 << 28
 SLICE_BITS = 23
 BLOCK = 1 << 16
@@ -182,8 +184,8 @@ def repeated_windows(docs: DataFrame, window: int = 13, cells: int = CELLS) -> D
     likely = docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(
         run, f"doc_id {kind.simpleString()}, at int, key bigint, key2 int")
     owners = likely.groupBy("key", "key2").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
-    return likely.join(owners.where("last > owner").drop("last"), ["key", "key2"]).where(
-        "doc_id > owner").select("doc_id", "at")
+    repeated = stored(owners.where("last > owner").drop("last"), "owners")
+    return likely.join(repeated, ["key", "key2"]).where("doc_id > owner").select("doc_id", "at")
 
 
 def _cut(text: bytes, starts: list[int], window: int) -> tuple[int, int, bytes]:
