@@ -5,7 +5,9 @@ from __future__ import annotations
 import bisect
 import tempfile
 import uuid
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,11 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def texts(column: pa.Array) -> Iterator[bytes | None]:
+    """UTF-8 bytes of each value, one copy at a time."""
+    return (value.as_py() for value in column.cast(pa.binary()))
+
+
 def shared_folder(spark: SparkSession, name: str) -> str:
     """A new folder name under ``spark.checkpoint.dir``, which all executors can reach.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabprop.llm import simhash, substrings
+from tabprop.llm import quality, simhash, substrings
 from tabprop.llm.common import SEPARATORS, read
 
 
@@ -20,3 +20,13 @@ def substring_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     left = substrings.remove_repeats(read(spark, data_dir, "documents").select("doc_id", "text"), window=13)
     words = F.regexp_replace(F.btrim(F.coalesce("text", F.lit("")), F.lit(" \t\n\x0b\f\r")), SEPARATORS, " ")
     return left.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text counts of every document, whether it fails the base rules, and whether it is kept."""
+    judged = quality.with_quality(read(spark, data_dir, "documents"), columns=["doc_id"])
+    q = F.col("quality")
+    return judged.select("doc_id", q.n_words.alias("n_words"), q.word_chars.alias("word_chars"),
+                         q.n_symbols.alias("n_symbols"), q.n_dup_lines.alias("n_dup_lines"),
+                         q.n_repeat_words.alias("n_repeat_words"), quality.base_failed(q).alias("base_failed"),
+                         quality.kept(q).alias("kept"), q.probability.alias("probability"))

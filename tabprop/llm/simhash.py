@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabprop.llm.common import stored
+from tabprop.llm.common import stored, texts
 from tabprop.llm.components import components
 
 HASH_SEED = 42
@@ -58,8 +58,7 @@ def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
     """``doc_id`` and signed 64-bit ``fp`` of every row; null and empty texts get 0."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(1).cast(pa.binary()).to_pylist()
-            fps = np.array([fingerprint(t, shingle) for t in texts], np.uint64)
+            fps = np.array([fingerprint(t, shingle) for t in texts(batch.column(1))], np.uint64)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(fps.view(np.int64))], ["doc_id", "fp"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()

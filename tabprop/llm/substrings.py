@@ -26,12 +26,12 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabprop.llm.common import stored
+from tabprop.llm.common import stored, texts
 
 CELLS = 1 << 28
 SLICE_BITS = 23
 BLOCK = 1 << 16
-FLUSH = 1 << 22
+FLUSH = 1 << 21
 BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 ROW_MIX = tuple(np.uint64(m) for m in (0xD6E8FEB86659FD93, 0xA0761D6478BD642F))
 
@@ -110,7 +110,7 @@ def _partition_sketch(window: int, cells: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, held, size = Windows(window), [], 0
         for batch in batches:
-            for text in batch.column(0).cast(pa.binary()).to_pylist():
+            for text in texts(batch.column(0)):
                 own = [core for _, core, _, _ in keys.blocks(text)]
                 if own:
                     held.append(np.unique(np.concatenate(own)))
@@ -165,7 +165,7 @@ def repeated_windows(docs: DataFrame, window: int = 13, cells: int = CELLS) -> D
         keys, bits = Windows(window), sketch.value
         for batch in batches:
             held, size = [], 0
-            for row, text in enumerate(batch.column(1).cast(pa.binary()).to_pylist()):
+            for row, text in enumerate(texts(batch.column(1))):
                 for first, core, key, second in keys.blocks(text):
                     hit = np.ones(len(core), bool)
                     for r in range(2):
@@ -174,7 +174,7 @@ def repeated_windows(docs: DataFrame, window: int = 13, cells: int = CELLS) -> D
                     at = np.flatnonzero(hit)
                     held.append((np.full(len(at), row), at + first, key[at], second[at]))
                     size += len(at)
-                if held and (size >= FLUSH // 8 or row == batch.num_rows - 1):
+                if held and (size >= FLUSH // 4 or row == batch.num_rows - 1):
                     rows, at, key, second = map(np.concatenate, zip(*held))
                     yield pa.RecordBatch.from_arrays(
                         [batch.column(0).take(pa.array(rows)), pa.array(at.astype(np.int32)),
@@ -212,7 +212,7 @@ def remove_repeats(docs: DataFrame, window: int = 13, cells: int = CELLS) -> Dat
     neither cut nor compared with; repeated rows keep what their id keeps. Columns
     that the input has under the two new names are replaced.
     """
-    marks = repeated_windows(docs, window, cells).groupBy("doc_id").agg(F.collect_set("at").alias("__at"))
+    marks = stored(repeated_windows(docs, window, cells).groupBy("doc_id").agg(F.collect_set("at").alias("__at")), "marks")
     names = [c for c in docs.columns if c not in ("n_words", "n_removed")]
     joined = docs.select(*[F.col(f"`{c}`") for c in names]).join(marks, "doc_id", "left").select(
         *[F.col(f"`{c}`") for c in names], "__at")
@@ -221,7 +221,7 @@ def remove_repeats(docs: DataFrame, window: int = 13, cells: int = CELLS) -> Dat
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out, counts = [], []
-            for text, starts in zip(batch.column(place).cast(pa.binary()).to_pylist(), batch.column(len(names)).to_pylist()):
+            for text, starts in zip(texts(batch.column(place)), batch.column(len(names)).to_pylist()):
                 n, removed, text = _cut(text, starts, window) if text and starts else (len((text or b"").split()), 0, text)
                 out.append(text)
                 counts.append((n, removed))
