@@ -8,7 +8,7 @@ import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Words are runs of anything but space, tab, newline, vertical tab, form feed and
@@ -91,3 +91,29 @@ def range_of(col: Column, bounds: list) -> Column:
 def range_index(value, bounds: list) -> int:
     """``range_of`` for one Python value."""
     return bisect.bisect_right(bounds, value)
+
+
+def word_count(text: Column) -> Column:
+    """Number of words (bigint); 0 for null and blank texts."""
+    trimmed = F.btrim(F.coalesce(text, F.lit("")), F.lit(" \t\n\x0b\f\r"))
+    return F.when(trimmed == "", 0).otherwise(F.size(F.split(trimmed, SEPARATORS))).cast("bigint")
+
+
+def running_sum(df: DataFrame, group: str, value: str, order: list[str], name: str, per_part: int = 20_000) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over the earlier rows of the same ``group``.
+
+    Rows stand in the order of a hash of their ``order`` columns, so a rerun gives
+    the same sums. The hash also cuts every group into parts; a part is summed on its
+    own and starts at the total of the parts before it. So a group with a third of
+    all rows is spread like any other. ``group`` must not be null.
+    """
+    bits = min(max(0, (df.count() // per_part).bit_length()), 20)
+    part = F.shiftrightunsigned("__hash", 64 - bits) if bits else F.lit(0).cast("bigint")
+    keyed = df.withColumn("__hash", F.xxhash64(*order)).withColumn("__part", part)
+    by_part = Window.partitionBy(group).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy(group, "__part").orderBy("__hash", *order).rowsBetween(Window.unboundedPreceding, -1)
+    starts = keyed.groupBy(group, "__part").agg(F.sum(value).alias("__total")).select(
+        group, "__part", F.coalesce(F.sum("__total").over(by_part), F.lit(0)).alias("__start"))
+    summed = keyed.withColumn(name, F.coalesce(F.sum(value).over(inside), F.lit(0)))
+    return summed.join(starts, [group, "__part"]).withColumn(name, F.col(name) + F.col("__start")).drop(
+        "__hash", "__part", "__start")

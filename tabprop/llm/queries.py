@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabprop.llm import quality, simhash, substrings
+from tabprop.llm import mixing, quality, simhash, substrings
 from tabprop.llm.common import SEPARATORS, read
 
 
@@ -30,3 +30,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
                          q.n_symbols.alias("n_symbols"), q.n_dup_lines.alias("n_dup_lines"),
                          q.n_repeat_words.alias("n_repeat_words"), quality.base_failed(q).alias("base_failed"),
                          quality.kept(q).alias("kept"), q.probability.alias("probability"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that a mix of one and a half times the corpus takes of every document, in training order."""
+    m = F.col("mix")
+    plan = mixing.plan_mix(read(spark, data_dir, "documents"), mixing.cyclic_shares, budget=1.5, repeats=2, columns=["doc_id"])
+    return plan.select("doc_id", m.size.alias("size"), m.source_size.alias("source_size"), m.target.alias("target"),
+                       m.taken.alias("taken"), F.get(m.uses, F.lit(0)).position.alias("position")).orderBy("position", "doc_id")
