@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabprop.llm import mixing, quality, simhash, substrings
-from tabprop.llm.common import SEPARATORS, read
+from tabprop.llm import mixing, packing, quality, simhash, substrings
+from tabprop.llm.common import SEPARATORS, read, stored
 
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,3 +40,10 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     plan = mixing.plan_mix(read(spark, data_dir, "documents"), mixing.cyclic_shares, budget=1.5, repeats=2, columns=["doc_id"])
     return plan.select("doc_id", m.size.alias("size"), m.source_size.alias("source_size"), m.target.alias("target"),
                        m.taken.alias("taken"), F.get(m.uses, F.lit(0)).position.alias("position")).orderBy("position", "doc_id")
+
+
+def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every piece of every document in sequences of 2048 tokens."""
+    pieces = packing.token_pieces(read(spark, data_dir, "documents"), os.environ["TOKENIZER_DIR"], length=2048)
+    digests = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return packing.pack(stored(digests, "pieces"), capacity=2048)
