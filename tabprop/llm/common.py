@@ -99,7 +99,7 @@ def word_count(text: Column) -> Column:
     return F.when(trimmed == "", 0).otherwise(F.size(F.split(trimmed, SEPARATORS))).cast("bigint")
 
 
-def running_sum(df: DataFrame, group: str, value: str, order: list[str], name: str, per_part: int = 20_000) -> DataFrame:
+def running_sum(df: DataFrame, group: str, value: str, order: list[str], name: str, per_part: int = 4000) -> DataFrame:
     """Add ``name``: the sum of ``value`` over the earlier rows of the same ``group``.
 
     Rows stand in the order of a hash of their ``order`` columns, so a rerun gives
@@ -107,7 +107,7 @@ def running_sum(df: DataFrame, group: str, value: str, order: list[str], name: s
     own and starts at the total of the parts before it. So a group with a third of
     all rows is spread like any other. ``group`` must not be null.
     """
-    bits = min(max(0, (df.count() // per_part).bit_length()), 20)
+    bits = min(max(0, (df.count() // per_part).bit_length()), 16)
     part = F.shiftrightunsigned("__hash", 64 - bits) if bits else F.lit(0).cast("bigint")
     keyed = df.withColumn("__hash", F.xxhash64(*order)).withColumn("__part", part)
     by_part = Window.partitionBy(group).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabprop.llm import mixing, packing, quality, simhash, substrings
+from tabprop.llm import mixing, packing, quality, simhash, substrings, tokens, urls
 from tabprop.llm.common import SEPARATORS, read, stored
 
 
@@ -47,3 +47,20 @@ def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = packing.token_pieces(read(spark, data_dir, "documents"), os.environ["TOKENIZER_DIR"], length=2048)
     digests = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return packing.pack(stored(digests, "pieces"), capacity=2048)
+
+
+URL_RULES = (("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/", "allow"),
+             ("net", "/es/", "block"), ("net", "/fr/", "block"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The allow or block rule that decides on every page's URL; pages without one are allowed."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return urls.judge_urls(read(spark, data_dir, "pages"), rules, default="allow")
+
+
+def subword_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds 4096 tokens."""
+    counts = tokens.token_counts(read(spark, data_dir, "documents"),
+                                 os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > 4096)

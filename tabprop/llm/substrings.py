@@ -203,33 +203,34 @@ def _cut(text: bytes, starts: list[int], window: int) -> tuple[int, int, bytes]:
     return len(spans), int(gone.sum()), b"".join(kept)
 
 
-def remove_repeats(docs: DataFrame, window: int = 13, cells: int = CELLS) -> DataFrame:
-    """``docs`` with repeated passages cut from ``text``, plus ``n_words`` and ``n_removed``.
+def remove_repeats(docs: DataFrame, window: int = 13, cells: int = CELLS,
+                   counts: tuple[str, str] = ("n_words", "n_removed")) -> DataFrame:
+    """``docs`` with repeated passages cut from ``text``, plus two ``counts``: words, and words removed.
 
     A word goes if a window of ``window`` words covers it that also starts in a
     document with a smaller id; windows are judged on the input. What is left keeps
     its own spacing. Null texts stay null, with no words; rows without an id are
     neither cut nor compared with; repeated rows keep what their id keeps. Columns
-    that the input has under the two new names are replaced.
+    that the input has under the names of ``counts`` are replaced.
     """
     marks = stored(repeated_windows(docs, window, cells).groupBy("doc_id").agg(F.collect_set("at").alias("__at")), "marks")
-    names = [c for c in docs.columns if c not in ("n_words", "n_removed")]
+    names = [c for c in docs.columns if c not in counts]
     joined = docs.select(*[F.col(f"`{c}`") for c in names]).join(marks, "doc_id", "left").select(
         *[F.col(f"`{c}`") for c in names], "__at")
     place = names.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out, counts = [], []
+            out, sums = [], []
             for text, starts in zip(texts(batch.column(place)), batch.column(len(names)).to_pylist()):
                 n, removed, text = _cut(text, starts, window) if text and starts else (len((text or b"").split()), 0, text)
                 out.append(text)
-                counts.append((n, removed))
+                sums.append((n, removed))
             columns = [pa.array(out, pa.binary()).cast(pa.string()) if i == place else batch.column(i)
                        for i in range(len(names))]
-            both = np.array(counts, np.int64).reshape(-1, 2)
+            both = np.array(sums, np.int64).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays(
-                [*columns, pa.array(both[:, 0]), pa.array(both[:, 1])], [*names, "n_words", "n_removed"])
+                [*columns, pa.array(both[:, 0]), pa.array(both[:, 1])], [*names, *counts])
 
-    schema = joined.drop("__at").withColumns({"n_words": F.lit(0).cast("bigint"), "n_removed": F.lit(0).cast("bigint")}).schema
+    schema = joined.drop("__at").withColumns({c: F.lit(0).cast("bigint") for c in counts}).schema
     return joined.mapInArrow(run, schema)
