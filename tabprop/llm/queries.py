@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabprop.llm import mixing, packing, quality, simhash, substrings, tokens, urls
+from tabprop.llm import mixing, neighbours, packing, quality, simhash, substrings, tokens, urls
 from tabprop.llm.common import SEPARATORS, read, stored
 
 
@@ -64,3 +64,8 @@ def subword_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = tokens.token_counts(read(spark, data_dir, "documents"),
                                  os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     return counts.withColumn("over_limit", F.col("n_tokens") > 4096)
+
+
+def vector_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 5 vectors with the highest inner product for every vector whose id is divisible by 50."""
+    return neighbours.top_matches(read(spark, data_dir, "embeddings"), every=50, k=5, scale=256)
