@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabprop.llm import mixing, neighbours, packing, quality, simhash, substrings, tokens, urls
-from tabprop.llm.common import SEPARATORS, read, stored
+from tabprop.llm import mixing, neighbours, packing, quality, simhash, substrings, tokens, urls, warc
+from tabprop.llm.common import SEPARATORS, read, shared_folder, stored
 
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,3 +69,10 @@ def subword_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def vector_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 5 vectors with the highest inner product for every vector whose id is divisible by 50."""
     return neighbours.top_matches(read(spark, data_dir, "embeddings"), every=50, k=5, scale=256)
+
+
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every page, index the captures, and report what reading them back gives."""
+    folder = shared_folder(spark, "archives")
+    captures = warc.write_archives(read(spark, data_dir, "pages"), folder, least=1000)
+    return warc.read_all(warc.write_index(captures, folder))
