@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabprop.llm import mixing, neighbours, packing, quality, simhash, substrings, tokens, urls, warc
+from tabprop.llm import likelihood, mixing, neighbours, packing, quality, simhash, substrings, tokens, urls, warc
 from tabprop.llm.common import SEPARATORS, read, shared_folder, stored
 
 
@@ -76,3 +76,8 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = shared_folder(spark, "archives")
     captures = warc.write_archives(read(spark, data_dir, "pages"), folder, least=1000)
     return warc.read_all(warc.write_index(captures, folder))
+
+
+def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Masked pseudo-likelihood of every document under a network trained on all of them."""
+    return likelihood.pseudo_likelihood(read(spark, data_dir, "documents"))
