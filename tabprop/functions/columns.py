@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SEND_DATE_PATTERN = r"^\d{2}-\d{2}-\d{4} \d{2}:\d{2}$"
+SEND_DATE_PATTERN = r"^\d{2}-\d{2}-\d{4} \d{2}:\d{2}\z"
 
 
 def _c(col: Column | str) -> Column:
@@ -43,6 +43,20 @@ def send_time(col: Column | str) -> Column:
     return send_date_day(c).cast("timestamp_ntz") + clock
 
 
+def send_hour_start(col: Column | str) -> Column:
+    """A valid send time text cut to its hour, as a zone-less timestamp."""
+    c = _c(col)
+    hour = F.make_dt_interval(F.lit(0), F.substring(c, 12, 2).try_cast("int"), F.lit(0), F.lit(0))
+    return send_date_day(c).cast("timestamp_ntz") + hour
+
+
+def hours_between(start: Column, end: Column) -> Column:
+    """Hours from one zone-less timestamp to another, whatever the session's time zone."""
+    gap = end - start
+    return (F.extract(F.lit("DAY"), gap) * 24.0 + F.extract(F.lit("HOUR"), gap) + F.extract(F.lit("MINUTE"), gap) / 60.0
+            + F.extract(F.lit("SECOND"), gap).cast("double") / 3600.0)
+
+
 def send_hour(col: Column | str) -> Column:
     """Hour 0-23 of a valid send time text, else null."""
     c = _c(col)

@@ -102,7 +102,7 @@ def null_profile(df: DataFrame, table_name: str) -> DataFrame:
     return (one.select(F.col("__rows").alias("rows"), F.explode(pairs).alias("__p"))
             .select(F.lit(table_name).alias("table_name"), F.col("__p.column_name").alias("column_name"),
                     F.col("rows").cast("bigint").alias("rows"), F.col("__p.nulls").alias("nulls"))
-            .withColumn("null_percent", (F.lit(100.0) * F.col("nulls") / F.col("rows")).cast("double")))
+            .withColumn("null_percent", F.try_divide(F.lit(100.0) * F.col("nulls"), F.col("rows")).cast("double")))
 
 
 def incomplete_rows(df: DataFrame, table_name: str) -> DataFrame:
@@ -113,7 +113,7 @@ def incomplete_rows(df: DataFrame, table_name: str) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("rows"),
                   F.count_if(any_null).cast("bigint").alias("incomplete_rows")).select(
         F.lit(table_name).alias("table_name"), "rows", "incomplete_rows",
-        (F.col("incomplete_rows") / F.col("rows")).cast("double").alias("incomplete_share"))
+        F.try_divide("incomplete_rows", "rows").cast("double").alias("incomplete_share"))
 
 
 def pairwise_crosstab(df: DataFrame, cols: Sequence[str], count_name: str = "count") -> DataFrame:

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabprop.functions.columns import contains_any, hour_band, iso_weekday, send_hour, send_time
+from tabprop.functions.columns import contains_any, hour_band, hours_between, iso_weekday, send_hour, send_time
 from tabprop.operators.frames import dedupe, enrich, stack_splits
 from tabprop.operators.metrics import roc_auc
 from tabprop.operators.profile import compare_rates, first_groups, unpivot_text
@@ -38,6 +38,11 @@ class ClickData:
         return cls(read_table(spark, data_dir, "campaigns"), read_table(spark, data_dir, "email_sends"),
                    read_table(spark, data_dir, "pending_sends"))
 
+    def every_input(self) -> DataFrame:
+        """One column over all three tables, to tell whether any of their files changed."""
+        return self.sends.select("campaign_id").union(self.pending_raw.select("campaign_id")).union(
+            self.campaigns.select("campaign_id"))
+
     @property
     def history(self) -> DataFrame:
         return dedupe(self.sends, "id")
@@ -379,8 +384,7 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     cols = ["id", "send_date", "received_at"]
     rows = all_rows(d.history.select(*cols), d.pending.select(*cols)).withColumn("__ts", send_time("send_date"))
     rows = rows.where(F.col("__ts").isNotNull())
-    delay = (F.unix_micros(F.col("received_at").cast("timestamp")) -
-             F.unix_micros(F.col("__ts").cast("timestamp"))) / F.lit(3.6e9)
+    delay = hours_between(F.col("__ts"), F.col("received_at"))
     return (rows.withColumns({"send_day": F.to_date("__ts"), "__delay": delay}).groupBy("send_day").agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(F.col("__delay") > 24).cast("bigint").alias("late_rows"),
         F.max("__delay").cast("double").alias("max_delay_hours")))

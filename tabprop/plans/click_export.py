@@ -11,7 +11,7 @@ from tabprop.functions.columns import value_text
 from tabprop.operators.encode import equal_width_bins, field_dictionary, ordinal_dictionary
 from tabprop.operators.sampling import shuffle_positions
 from tabprop.plans.click import ATTRIBUTES, ClickData, all_rows, send_features, with_rates
-from tabprop.session import materialise
+from tabprop.session import checkpoint_root, materialise
 from tabprop.sources.sinks import input_fingerprint, read_committed, write_lines
 
 COUNTS = ["total_links", "no_of_internal_links", "no_of_images", "no_of_sections"]
@@ -60,13 +60,12 @@ def ffm_lines(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
     return out.select("id", "split", F.concat_ws(" ", *tokens).alias("line"))
 
 
-def export_ffm(spark: SparkSession, data_dir: str, out_dir: str) -> str:
-    """Write the export lines as text part files, once per input fingerprint."""
+def export_ffm(spark: SparkSession, data_dir: str, out_dir: str) -> tuple[str, DataFrame]:
+    """Write the export lines as text part files, once per input fingerprint; the folder and the lines."""
     d = ClickData.load(spark, data_dir)
-    fp = input_fingerprint(d.sends.unionByName(d.pending_raw, allowMissingColumns=True), "ffm")
     rows = ffm_rows(d)
-    lines = ffm_lines(rows, dictionary_of(rows))
-    return write_lines(lines, "line", out_dir, fp)
+    lines = materialise(ffm_lines(rows, dictionary_of(rows)))
+    return write_lines(lines, "line", out_dir, input_fingerprint(d.every_input(), "ffm")), lines
 
 
 # ---------------------------------------------------------------- queries
@@ -88,9 +87,9 @@ def ffm_field_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     return dictionary_of(ffm_rows(ClickData.load(spark, data_dir))).select("field", "field_index", "value", "code")
 
 
-def ffm_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = ffm_rows(ClickData.load(spark, data_dir))
-    return ffm_lines(rows, dictionary_of(rows))
+def ffm_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the lines to a folder of text files and return them with their send ids."""
+    return export_ffm(spark, data_dir, out_dir or f"{checkpoint_root(spark)}/tabprop-jobs/ffm_export")[1]
 
 
 def history_shuffle(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tabprop.operators.models import blend_weighted, class_weight_column, fit_logistic, positive_probability
 from tabprop.plans.click import ClickData, campaign_profile, first_level_scores
 from tabprop.session import checkpoint_root, materialise
-from tabprop.sources.sinks import input_fingerprint, read_committed, write_scores
+from tabprop.sources.sinks import committed_attempt, input_fingerprint, read_committed, write_scores
 
 # Feature sets of the three stackers and the blend weights (the Bayes score
 # enters the blend directly).
@@ -77,9 +77,9 @@ def click_propensity_job(spark: SparkSession, data_dir: str, out_dir: str | None
     """Score every pending email and write ``(id, is_click)`` as a headed CSV folder."""
     d = ClickData.load(spark, data_dir)
     root = (out_dir or f"{checkpoint_root(spark)}/tabprop-jobs/click_propensity").rstrip("/")
-    scores = propensity(d.history, d.pending, d.campaigns)
-    fp = input_fingerprint(d.sends.unionByName(d.pending_raw, allowMissingColumns=True), "click_propensity")
-    write_scores(scores, "id", "is_click", root, fp)
+    fp = input_fingerprint(d.every_input(), "click_propensity")
+    if committed_attempt(spark, root, fp) is None:
+        write_scores(propensity(d.history, d.pending, d.campaigns), "id", "is_click", root, fp)
     return read_committed(spark, root, "id string, is_click double", {"header": "true"}, fp)
 
 

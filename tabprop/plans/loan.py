@@ -155,7 +155,7 @@ def loan_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(train).cast("bigint").alias("applications"),
         F.count_if(train & (F.col("label") == 1)).cast("bigint").alias("approved"),
         F.avg("loan_amount").alias("mean_loan_amount")).select(
-        "applications", "approved", (F.col("approved") / F.col("applications")).cast("double").alias("approval_rate"),
+        "applications", "approved", F.try_divide("approved", "applications").cast("double").alias("approval_rate"),
         "mean_loan_amount")
 
 

@@ -76,7 +76,7 @@ def loan_approval_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     root = (out_dir or f"{checkpoint_root(spark)}/tabprop-jobs/loan_approval").rstrip("/")
     fp = input_fingerprint(loan.all_apps(spark, data_dir), "loan_approval")
-    if committed_attempt(spark, f"{root}/scores", fp) is not None:
+    if committed_attempt(spark, f"{root}/csv", fp) is not None:  # the last of the writes below
         return read_committed(spark, f"{root}/scores", fingerprint=fp)
     table = materialise(model_table(spark, data_dir))
     train = stratified_folds(table.where(F.col("split") == "train"), "loan_id", "label", FOLDS, SEED).persist()

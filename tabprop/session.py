@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on: adaptive execution re-plans joins and coalesces
@@ -46,13 +48,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def materialise(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and read it from there.
 
-    The rows are cached while the checkpoint is written, so the plan runs once
-    (an uncached checkpoint computes it a second time for the write); the cache
-    is dropped afterwards because the checkpoint files serve every later read
-    and survive the loss of executors.
+    The files serve every later read and survive the loss of executors. Reading
+    packs small files together, so a small table gets few partitions, whatever
+    ``spark.sql.shuffle.partitions`` says; iterative fits depend on that.
     """
-    checkpoint_root(df.sparkSession)
-    cached = df.persist()
-    out = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return out
+    path = f"{checkpoint_root(df.sparkSession)}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

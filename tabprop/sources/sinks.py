@@ -15,6 +15,7 @@ import json
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,16 +26,22 @@ OUTPUT_VERSION = "1"
 
 
 def input_fingerprint(df: DataFrame, *params: object) -> str:
-    """A digest of the files ``df`` reads plus the job parameters."""
-    text = "\n".join(sorted(df.inputFiles())) + "\n" + json.dumps([OUTPUT_VERSION, *[str(p) for p in params]])
+    """A digest of the files ``df`` reads, their sizes and times of change, plus the job parameters."""
+    files, state = df.inputFiles(), None
+    if files:
+        listed = df.sparkSession.read.format("binaryFile").load(files)
+        state = listed.agg(F.count("path"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    text = json.dumps([OUTPUT_VERSION, state and list(state), *[str(p) for p in params]])
     return hashlib.sha256(text.encode()).hexdigest()[:24]
 
 
 def _commit_records(spark: SparkSession, out_dir: str) -> list[dict]:
     try:
         rows = spark.read.text(f"{out_dir}/{COMMITS}/*/part-*").collect()
-    except Exception:  # no commit has been made yet
-        return []
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []  # no commit has been made yet
     return [json.loads(r.value) for r in rows]
 
 

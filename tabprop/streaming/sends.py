@@ -20,7 +20,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabprop.functions.columns import send_time
+from tabprop.functions.columns import send_hour_start
 from tabprop.session import checkpoint_root
 from tabprop.sources.sinks import read_committed, write_committed
 from tabprop.sources.tables import SCHEMAS
@@ -69,9 +69,9 @@ def user_rates_stream(sends: DataFrame) -> DataFrame:
 
 
 def hourly_activity_stream(sends: DataFrame) -> DataFrame:
-    unique = sends.dropDuplicates(["id"]).withColumn("send_ts", send_time("send_date"))
-    return (unique.where(F.col("send_ts").isNotNull())
-            .groupBy("campaign_id", F.date_trunc("hour", F.col("send_ts")).alias("window_start")).agg(
+    unique = sends.dropDuplicates(["id"]).withColumn("window_start", send_hour_start("send_date"))
+    return (unique.where(F.col("window_start").isNotNull())
+            .groupBy("campaign_id", "window_start").agg(
                 F.count(F.lit(1)).alias("sends"), F.count_if(F.col("is_open") == 1).cast("bigint").alias("opens"),
                 F.count_if(F.col("is_click") == 1).cast("bigint").alias("clicks")))
 
