@@ -99,21 +99,28 @@ def word_count(text: Column) -> Column:
     return F.when(trimmed == "", 0).otherwise(F.size(F.split(trimmed, SEPARATORS))).cast("bigint")
 
 
-def running_sum(df: DataFrame, group: str, value: str, order: list[str], name: str, per_part: int = 4000) -> DataFrame:
+def in_parts(df: DataFrame, order: list[str], per_part: int = 4000) -> DataFrame:
+    """Add a hash of the ``order`` columns and the part of the table it falls into."""
+    bits = min(max(0, (df.count() // per_part).bit_length()), 16)
+    part = F.shiftrightunsigned("__hash", 64 - bits) if bits else F.lit(0).cast("bigint")
+    return df.withColumn("__hash", F.xxhash64(*order)).withColumn("__part", part)
+
+
+def part_totals(parts: DataFrame, group: str, value: str) -> DataFrame:
+    return stored(parts.groupBy(group, "__part").agg(F.sum(value).alias("__total")), "part-totals")
+
+
+def running_sum(parts: DataFrame, totals: DataFrame, group: str, value: str, order: list[str], name: str) -> DataFrame:
     """Add ``name``: the sum of ``value`` over the earlier rows of the same ``group``.
 
     Rows stand in the order of a hash of their ``order`` columns, so a rerun gives
-    the same sums. The hash also cuts every group into parts; a part is summed on its
-    own and starts at the total of the parts before it. So a group with a third of
+    the same sums. Each part of a group (``in_parts``) is summed on its own and starts
+    at the total of the parts before it (``part_totals``). So a group with a third of
     all rows is spread like any other. ``group`` must not be null.
     """
-    bits = min(max(0, (df.count() // per_part).bit_length()), 16)
-    part = F.shiftrightunsigned("__hash", 64 - bits) if bits else F.lit(0).cast("bigint")
-    keyed = df.withColumn("__hash", F.xxhash64(*order)).withColumn("__part", part)
     by_part = Window.partitionBy(group).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     inside = Window.partitionBy(group, "__part").orderBy("__hash", *order).rowsBetween(Window.unboundedPreceding, -1)
-    starts = keyed.groupBy(group, "__part").agg(F.sum(value).alias("__total")).select(
-        group, "__part", F.coalesce(F.sum("__total").over(by_part), F.lit(0)).alias("__start"))
-    summed = keyed.withColumn(name, F.coalesce(F.sum(value).over(inside), F.lit(0)))
+    starts = totals.select(group, "__part", F.coalesce(F.sum("__total").over(by_part), F.lit(0)).alias("__start"))
+    summed = parts.withColumn(name, F.coalesce(F.sum(value).over(inside), F.lit(0)))
     return summed.join(starts, [group, "__part"]).withColumn(name, F.col(name) + F.col("__start")).drop(
         "__hash", "__part", "__start")

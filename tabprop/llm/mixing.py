@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabprop.llm.common import WORD, running_sum, stored, word_count
+from tabprop.llm.common import WORD, in_parts, part_totals, running_sum, word_count
 
 
 @dataclass(frozen=True)
@@ -74,8 +74,9 @@ def plan_mix(docs: DataFrame, shares: Callable[[list[str | None]], list[Share]]
         F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit("")).alias("source"), F.col("doc_id").alias("id"),
         word_count(F.col("text")).alias("size")).alias("__doc")).select(
         *carried, F.col("__doc.source").alias("__source"), F.col("__doc.id").alias("__id"), F.col("__doc.size").alias("__size"))
-    sized = stored(sized, "sized")
-    found = {r[0]: r[1] for r in sized.groupBy("__source").agg(F.sum("__size")).collect()}
+    sized = in_parts(sized, ["__id", "__size"])
+    totals = part_totals(sized, "__source", "__size")
+    found = {r[0]: r[1] for r in totals.groupBy("__source").agg(F.sum("__total")).collect()}
     sources = sorted((s for s in found if s), key=lambda s: s[1:]) + [s for s in found if not s]
     plan = shares([s[1:] if s else None for s in sources])
     sizes = [found[s] for s in sources]
@@ -86,7 +87,7 @@ def plan_mix(docs: DataFrame, shares: Callable[[list[str | None]], list[Share]]
         rows.append((source, size, aim, min(round(aim), repeats * size), used))
     table = docs.sparkSession.createDataFrame(
         rows, "__source string, source_size bigint, target double, words bigint, phases array<double>")
-    laid = running_sum(sized, "__source", "__size", ["__id", "__size"], "__before").join(table, "__source")
+    laid = running_sum(sized, totals, "__source", "__size", ["__id", "__size"], "__before").join(table, "__source")
 
     def use(turn: Column) -> Column:
         start = F.col("__before") + turn * F.col("source_size")

@@ -27,7 +27,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabprop.llm.common import running_sum, stored, texts
+from tabprop.llm.common import in_parts, part_totals, running_sum, stored, texts
 
 END = 0
 SPECIAL = {"<|endoftext|>": 50256}
@@ -232,7 +232,8 @@ def pack(pieces: DataFrame, capacity: int = 2048, order: tuple[str, ...] = ("doc
                 [*batch.columns[:-1], pa.array(sequence[at] + rank - first[at]), pa.array(offset[at])],
                 [*batch.schema.names[:-1], "sequence_id", "offset"])
 
-    ranked = running_sum(pieces.withColumn("__one", F.lit(1).cast("bigint")), "length", "__one", list(order), "__rank")
+    parts = in_parts(pieces.withColumn("__one", F.lit(1).cast("bigint")), list(order))
+    ranked = running_sum(parts, part_totals(parts, "length", "__one"), "length", "__one", list(order), "__rank")
     ready = ranked.select(*[F.col(f"`{c}`") for c in pieces.columns], "__rank")
     schema = pieces.withColumns({"sequence_id": F.lit(0).cast("bigint"), "offset": F.lit(0).cast("bigint")}).schema
     return ready.mapInArrow(run, schema)

@@ -23,6 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -156,9 +157,8 @@ def repeated_cells(docs: DataFrame, window: int, cells: int = CELLS) -> np.ndarr
     return sketch.reshape(2, -1)
 
 
-def repeated_windows(docs: DataFrame, window: int = 13, cells: int = CELLS) -> DataFrame:
+def repeated_windows(docs: DataFrame, sketch: Broadcast, window: int, cells: int) -> DataFrame:
     """``(doc_id, at)`` of each window that also starts in a document with a smaller id."""
-    sketch = docs.sparkSession.sparkContext.broadcast(repeated_cells(docs, window, cells))
     kind = docs.schema["doc_id"].dataType
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -213,7 +213,10 @@ def remove_repeats(docs: DataFrame, window: int = 13, cells: int = CELLS,
     neither cut nor compared with; repeated rows keep what their id keeps. Columns
     that the input has under the names of ``counts`` are replaced.
     """
-    marks = stored(repeated_windows(docs, window, cells).groupBy("doc_id").agg(F.collect_set("at").alias("__at")), "marks")
+    sketch = docs.sparkSession.sparkContext.broadcast(repeated_cells(docs, window, cells))
+    found = repeated_windows(docs, sketch, window, cells)
+    marks = stored(found.groupBy("doc_id").agg(F.collect_set("at").alias("__at")), "marks")
+    sketch.destroy()
     names = [c for c in docs.columns if c not in counts]
     joined = docs.select(*[F.col(f"`{c}`") for c in names]).join(marks, "doc_id", "left").select(
         *[F.col(f"`{c}`") for c in names], "__at")
