@@ -96,3 +96,10 @@ def test_auc_does_not_depend_on_partitioning(spark, sf001):
     a = roc_auc(p, "stroke", "age").first()["auc"]
     b = roc_auc(p.repartition(11), "stroke", "age").first()["auc"]
     assert a == pytest.approx(b, abs=1e-12)
+
+
+def test_blend_ranks_held_out_patients(spark, sf001):
+    report = {r["model"]: r for r in stroke_models.stroke_blend_holdout_auc(spark, sf001).collect()}
+    assert set(report) == {"logistic", "boosted_trees", "categorical_trees", "blend"}
+    assert len({(r["rows"], r["positives"]) for r in report.values()}) == 1
+    assert report["blend"]["auc"] >= 0.75
