@@ -11,12 +11,17 @@ from pyspark.sql import functions as F
 def dedupe(df: DataFrame, key: str | Sequence[str]) -> DataFrame:
     """Keep one row per key; rows sharing a key are copies of each other.
 
-    Runs as a hash aggregate with a map-side combine, so many copies of one
-    key collapse before the shuffle.
+    Copies collapse before the shuffle. If later steps use a text column besides the
+    key, Spark sorts both sides of the shuffle; ``distinct_rows`` avoids that.
     """
     return df.dropDuplicates([key] if isinstance(key, str) else list(key))
 
 
+def distinct_rows(df: DataFrame, key: str, cols: Sequence[str]) -> DataFrame:
+    """``key`` and ``cols``, one row per key where rows sharing a key are copies: a hash aggregate for any types."""
+    return df.select(key, *cols).distinct()
+
+
 def project(df: DataFrame, keep: Sequence[str] | None = None, drop: Sequence[str] = ()) -> DataFrame:
     out = df.select(*keep) if keep is not None else df
     return out.drop(*drop) if drop else out

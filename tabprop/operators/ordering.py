@@ -4,7 +4,8 @@ A window ordered over a whole table (or over a two-valued label) runs in one or
 two tasks. Instead the order value is cut into ranges at approximate quantiles,
 each range is summed on its own, a running sum over the few range totals gives
 each range its offset, and a window inside each range adds the local part. The
-range boundaries are a bounded list of ``buckets`` values.
+number of ranges follows the number of rows; a table that fits one range skips the
+rest and is summed by one window.
 """
 
 from __future__ import annotations
@@ -14,7 +15,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 64
+ROWS_PER_RANGE = 500_000
+# The finest cut of a table; beyond ROWS_PER_RANGE times as many rows, ranges grow.
+MOST_RANGES = 1000
 
 
 def _bucket_expr(col: Column, bounds: list) -> Column:
@@ -27,20 +30,18 @@ def _bucket_expr(col: Column, bounds: list) -> Column:
     return build(0, len(bounds))
 
 
-def range_buckets(df: DataFrame, order_col: str, buckets: int = DEFAULT_BUCKETS) -> Column:
-    """A column giving each row the quantile range of its numeric ``order_col``."""
-    if buckets <= 1:
-        return F.lit(0)
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = df.approxQuantile(order_col, probs, 1.0 / (4 * buckets))
-    bounds = sorted(set(b for b in bounds if b is not None))
-    if not bounds:
-        return F.lit(0)
-    return _bucket_expr(F.col(order_col), bounds)
+def range_bounds(df: DataFrame, order_col: str, rows_per_range: int) -> list[float]:
+    """Values of a numeric column that cut its rows into ranges of about ``rows_per_range``."""
+    steps = [i / MOST_RANGES for i in range(1, MOST_RANGES)]
+    found = df.agg(F.count(F.lit(1)).alias("n"), F.percentile_approx(order_col, steps, 4 * MOST_RANGES).alias("q")).first()
+    ranges = min(MOST_RANGES, -(-found.n // rows_per_range))
+    if ranges < 2 or not found.q:
+        return []
+    return sorted({found.q[i * MOST_RANGES // ranges - 1] for i in range(1, ranges)})
 
 
 def running_totals(df: DataFrame, order_cols: Sequence[str], sums: dict[str, Column],
-                   partition_cols: Sequence[str] = (), buckets: int = DEFAULT_BUCKETS,
+                   partition_cols: Sequence[str] = (), rows_per_range: int = ROWS_PER_RANGE,
                    descending: bool = False) -> DataFrame:
     """Add, for each name in ``sums``, the running total of its expression.
 
@@ -54,8 +55,12 @@ def running_totals(df: DataFrame, order_cols: Sequence[str], sums: dict[str, Col
     first = "__order_key"
     staged = df.withColumns({first: F.col(order_cols[0]).cast("double") * F.lit(sign)})
     staged = staged.withColumns({f"__v_{k}": v for k, v in sums.items()})
-    staged = staged.withColumn("__bucket", range_buckets(staged, first, buckets))
+    bounds = range_bounds(staged, first, rows_per_range)
     orders = [F.col(first)] + [F.col(c).desc() if descending else F.col(c) for c in order_cols[1:]]
+    if not bounds:
+        whole = Window.partitionBy(*parts).orderBy(*orders).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return staged.withColumns({k: F.sum(f"__v_{k}").over(whole) for k in sums}).drop(first, *[f"__v_{k}" for k in sums])
+    staged = staged.withColumn("__bucket", _bucket_expr(F.col(first), bounds))
     local_w = (Window.partitionBy(*parts, "__bucket").orderBy(*orders)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     staged = staged.withColumns({f"__local_{k}": F.sum(f"__v_{k}").over(local_w) for k in sums})
@@ -71,7 +76,7 @@ def running_totals(df: DataFrame, order_cols: Sequence[str], sums: dict[str, Col
 
 
 def positions(df: DataFrame, order_cols: Sequence[str], name: str = "position",
-              partition_cols: Sequence[str] = (), buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+              partition_cols: Sequence[str] = (), rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
     """Number rows 1..n in ``order_cols`` order within each ``partition_cols`` group."""
-    out = running_totals(df, order_cols, {name: F.lit(1).cast("bigint")}, partition_cols, buckets)
+    out = running_totals(df, order_cols, {name: F.lit(1).cast("bigint")}, partition_cols, rows_per_range)
     return out

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tabprop.functions.columns import value_text
 from tabprop.operators.quantiles import exact_quantiles
+from tabprop.session import materialise
 
 
 def _dtype(df: DataFrame, col: str) -> str:
@@ -180,6 +181,8 @@ def histogram(df: DataFrame, col: str, bins: int | None = None, by: Sequence[str
     else:
         stats = stats.withColumn("__b", F.when(F.col("__max") > F.col("__min"), F.lit(bins)).otherwise(F.lit(1)))
     stats = stats.withColumn("__w", (F.col("__max") - F.col("__min")) / F.col("__b"))
+    # Stored, so that Spark knows its size and needn't shuffle all values by group.
+    stats = materialise(stats)
     joined = vals.join(stats, by, "inner") if by else vals.crossJoin(stats)
     idx = F.when(F.col("__w") > 0, F.least(F.floor((F.col("__x") - F.col("__min")) / F.col("__w")).cast("int"),
                                            F.col("__b") - 1)).otherwise(F.lit(0))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabprop.operators.ordering import running_totals
+from tabprop.session import materialise
 
 
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
@@ -33,7 +34,8 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
         "__lo": F.floor("__pos") + 1,
         "__frac": F.col("__pos") - F.floor("__pos")})
     ranks = ranks.withColumn("__hi", F.least(F.col("__lo") + 1, F.col("n")))
-    joined = cum.join(ranks, on=by, how="inner") if by else cum.crossJoin(ranks)
+    # Stored, so that Spark knows its size and needn't shuffle all values by group.
+    joined = cum.join(materialise(ranks), on=by, how="inner") if by else cum.crossJoin(ranks)
     start = F.col("__cum") - F.col("__cnt")
     picked = joined.groupBy(*by, "q", "n", "__frac").agg(
         F.max(F.when((start < F.col("__lo")) & (F.col("__lo") <= F.col("__cum")), F.col(value))).alias("__vlo"),

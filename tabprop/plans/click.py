@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabprop.functions.columns import contains_any, hour_band, hours_between, iso_weekday, send_hour, send_time
-from tabprop.operators.frames import dedupe, enrich, stack_splits
+from tabprop.operators.frames import dedupe, distinct_rows, enrich, stack_splits
 from tabprop.operators.metrics import roc_auc
 from tabprop.operators.profile import compare_rates, first_groups, unpivot_text
+from tabprop.session import materialise
 from tabprop.sources.tables import read_table
 
 ATTRIBUTES = ["communication_type", "total_links", "no_of_internal_links", "no_of_images", "no_of_sections"]
@@ -51,6 +52,11 @@ class ClickData:
     def pending(self) -> DataFrame:
         return dedupe(self.pending_raw, "id")
 
+    def sent(self, *cols: str) -> DataFrame:
+        """``id`` and ``cols`` of history and pending rows, tagged by ``split``; outcomes of pending rows are null."""
+        known = [c for c in cols if c in self.pending_raw.columns]
+        return all_rows(distinct_rows(self.sends, "id", cols), distinct_rows(self.pending_raw, "id", known))
+
     @property
     def profile(self) -> DataFrame:
         return campaign_profile(self.campaigns)
@@ -88,10 +94,14 @@ def user_stats(history: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
 
 
 def type_stats(history: DataFrame, profile: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
-    """Per communication type of the history rows' campaigns, the same counts."""
+    """Per communication type of the history rows' campaigns, the same counts.
+
+    Stored, so that Spark knows how small the table is when it joins rows to it;
+    otherwise it would shuffle all of them by a key of a few values.
+    """
     pairs = pairs if pairs is not None else pair_stats(history)
     typed = pairs.join(profile.select("campaign_id", "communication_type"), "campaign_id", "inner")
-    return _sum_stats(typed.where(F.col("communication_type").isNotNull()), "communication_type", "t")
+    return materialise(_sum_stats(typed.where(F.col("communication_type").isNotNull()), "communication_type", "t"))
 
 
 def _rate(num: str, den: str):
@@ -282,12 +292,14 @@ def open_click_rates_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def open_click_rates_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open and click rates per send hour of history rows."""
-    return compare_rates(ClickData.load(spark, data_dir).history, send_hour("send_date"), "send_hour")
+    sends = distinct_rows(ClickData.load(spark, data_dir).sends, "id", ["send_date", "is_open", "is_click"])
+    return compare_rates(sends, send_hour("send_date"), "send_hour")
 
 
 def open_click_rates_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open and click rates per ISO weekday of history rows."""
-    return compare_rates(ClickData.load(spark, data_dir).history, iso_weekday("send_date"), "weekday_type")
+    sends = distinct_rows(ClickData.load(spark, data_dir).sends, "id", ["send_date", "is_open", "is_click"])
+    return compare_rates(sends, iso_weekday("send_date"), "weekday_type")
 
 
 def first_types_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -363,9 +375,7 @@ def pending_unseen_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def send_feature_derivation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send hour, band, ISO weekday and hackathon flag for history and pending emails."""
     d = ClickData.load(spark, data_dir)
-    cols = ["id", "campaign_id", "send_date"]
-    rows = all_rows(d.history.select(*cols), d.pending.select(*cols))
-    return send_features(rows, d.profile).select(
+    return send_features(d.sent("campaign_id", "send_date"), d.profile).select(
         "id", "split", "send_hour", "send_hour_category", "weekday_type", "has_hackathon")
 
 
@@ -381,8 +391,7 @@ def send_campaign_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per send day: rows, rows stored more than a day late, and the largest delay."""
     d = ClickData.load(spark, data_dir)
-    cols = ["id", "send_date", "received_at"]
-    rows = all_rows(d.history.select(*cols), d.pending.select(*cols)).withColumn("__ts", send_time("send_date"))
+    rows = d.sent("send_date", "received_at").withColumn("__ts", send_time("send_date"))
     rows = rows.where(F.col("__ts").isNotNull())
     delay = hours_between(F.col("__ts"), F.col("received_at"))
     return (rows.withColumns({"send_day": F.to_date("__ts"), "__delay": delay}).groupBy("send_day").agg(

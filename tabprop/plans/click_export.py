@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tabprop.functions.columns import value_text
 from tabprop.operators.encode import equal_width_bins, field_dictionary, ordinal_dictionary
 from tabprop.operators.sampling import shuffle_positions
-from tabprop.plans.click import ATTRIBUTES, ClickData, all_rows, send_features, with_rates
+from tabprop.plans.click import ATTRIBUTES, ClickData, send_features, with_rates
 from tabprop.session import checkpoint_root, materialise
 from tabprop.sources.sinks import input_fingerprint, read_committed, write_lines
 
@@ -24,10 +24,7 @@ MISSING = "NA"
 
 def ffm_rows(d: ClickData) -> DataFrame:
     """Every history and pending row with its nine field values as text ('NA' for null)."""
-    h, p = d.history, d.pending
-    rows = all_rows(h.select("id", "user_id", "campaign_id", "send_date", "is_click"),
-                    p.select("id", "user_id", "campaign_id", "send_date"))
-    rated = with_rates(rows, h, d.profile).drop("communication_type")
+    rated = with_rates(d.sent("user_id", "campaign_id", "send_date", "is_click"), d.history, d.profile).drop("communication_type")
     feats = send_features(rated, d.profile).join(d.profile.select("campaign_id", *ATTRIBUTES), "campaign_id", "left")
     # The bin ranges, the dictionary and the lines all read these rows: write them
     # once to the shared checkpoint folder instead of recomputing them per use.
@@ -48,16 +45,16 @@ def dictionary_of(rows: DataFrame) -> DataFrame:
 
 
 def ffm_lines(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """One line per row: label, then ``i:code:1`` for each field. Each field is
-    looked up with a join on the small dictionary, so rows are never regrouped."""
-    out = rows
-    for i, f in enumerate(FFM_FIELDS):
-        codes = dictionary.where(F.col("field_index") == i).select(
-            F.col("value").alias(f), F.col("code").alias(f"__c{i}"))
-        out = out.join(codes, f, "left")
+    """One line per row: label, then ``i:code:1`` for each field. The
+    dictionary holds bins, hours, weekdays and campaign types, so it travels as one
+    row of maps and rows are never regrouped."""
+    entry = F.struct("value", "code")
+    codes = dictionary.agg(*[F.map_from_entries(F.collect_list(F.when(F.col("field_index") == i, entry))).alias(f"__c{i}")
+                             for i in range(len(FFM_FIELDS))])
     tokens = [F.col("label").cast("string")] + [
-        F.concat(F.lit(f"{i}:"), F.col(f"__c{i}").cast("string"), F.lit(":1")) for i in range(len(FFM_FIELDS))]
-    return out.select("id", "split", F.concat_ws(" ", *tokens).alias("line"))
+        F.concat(F.lit(f"{i}:"), F.try_element_at(f"__c{i}", F.col(f)).cast("string"), F.lit(":1"))
+        for i, f in enumerate(FFM_FIELDS)]
+    return rows.crossJoin(codes).select("id", "split", F.concat_ws(" ", *tokens).alias("line"))
 
 
 def export_ffm(spark: SparkSession, data_dir: str, out_dir: str) -> tuple[str, DataFrame]:
@@ -77,8 +74,7 @@ def campaign_equal_width_bins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def send_feature_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     d = ClickData.load(spark, data_dir)
-    cols = ["id", "campaign_id", "send_date"]
-    rows = send_features(all_rows(d.history.select(*cols), d.pending.select(*cols)), d.profile)
+    rows = send_features(d.sent("campaign_id", "send_date"), d.profile)
     return ordinal_dictionary(d.campaigns, ["communication_type"]).unionByName(
         ordinal_dictionary(rows, ["send_hour", "send_hour_category", "weekday_type"]))
 

@@ -14,6 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabprop.functions.columns import hours_between, send_time
 from tabprop.operators.models import blend_weighted, class_weight_column, fit_logistic, positive_probability
 from tabprop.plans.click import ClickData, campaign_profile, first_level_scores
 from tabprop.session import checkpoint_root, materialise
@@ -91,17 +92,16 @@ def holdout_scores(history: DataFrame, campaigns: DataFrame, holdout_share: floa
     rows with their label, every first-level score, the three stackers and the
     blend, plus the cut-off.
     """
-    from tabprop.functions.columns import send_time
-
-    micros = F.unix_micros(send_time("send_date").cast("timestamp"))
-    timed = materialise(history.withColumn("__t", micros).where(F.col("__t").isNotNull()))
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    minutes = F.round(hours_between(epoch, send_time("send_date")) * 60).cast("bigint")
+    timed = materialise(history.withColumn("__t", minutes).where(F.col("__t").isNotNull()))
     cut = timed.agg(F.percentile_approx("__t", 1.0 - holdout_share, 10000).alias("__cut"))
     split = timed.crossJoin(cut)
     early = split.where(F.col("__t") < F.col("__cut")).drop("__t", "__cut")
     late = split.where(F.col("__t") >= F.col("__cut"))
     pending = late.select("id", "user_id", "campaign_id", "send_date", "received_at")
     probs = blend_weighted(stacked_probabilities(early, pending, campaigns), BLEND, "blend")
-    labels = late.select("id", "is_click", F.timestamp_micros("__cut").cast("timestamp_ntz").alias("cutoff"))
+    labels = late.select("id", "is_click", (epoch + F.make_dt_interval(mins=F.col("__cut").cast("int"))).alias("cutoff"))
     return materialise(probs.join(labels, "id"))
 
 

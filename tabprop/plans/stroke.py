@@ -19,6 +19,7 @@ from tabprop.operators.profile import (crosstab_share, density_curve, distinct_v
                                        rate_curve, rates_by_feature, unpivot_text, value_share)
 from tabprop.operators.quantiles import approx_group_median, group_median, group_mode
 from tabprop.operators.sampling import holdout_split, stratified_folds
+from tabprop.session import materialise
 from tabprop.sources.tables import read_table
 
 CATEGORICAL = ["gender", "hypertension", "heart_disease", "ever_married", "work_type", "residence_type",
@@ -79,8 +80,9 @@ def prepare(patients: DataFrame) -> DataFrame:
     its group's mode (rows without one keep theirs), and missing BMI filled with
     the decade median."""
     base = with_decade(child_rule(derive_features(patients)))
-    modes = smoking_modes(patients).drop("patients")
-    medians = bmi_medians(patients).drop("patients")
+    # Stored, so that Spark knows how small they are and doesn't shuffle patients by decade.
+    modes = materialise(smoking_modes(patients).drop("patients"))
+    medians = materialise(bmi_medians(patients).drop("patients"))
     out = (base.join(modes, ["gender", "decade"], "left")
            .withColumn("smoking_status", F.coalesce("smoking_status_mode", "smoking_status"))
            .join(medians, "decade", "left")
@@ -105,7 +107,7 @@ def smoking_status_group_mode(spark: SparkSession, data_dir: str) -> DataFrame:
 def smoking_status_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill only missing statuses with the group mode; known ones stay."""
     p = all_patients(spark, data_dir)
-    modes = smoking_modes(p).drop("patients")
+    modes = materialise(smoking_modes(p).drop("patients"))
     out = with_decade(child_rule(p)).join(modes, ["gender", "decade"], "left")
     return out.select("id", "split", F.coalesce("smoking_status", "smoking_status_mode").alias("smoking_status"))
 
@@ -121,7 +123,7 @@ def approx_bmi_decade_median(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bmi_group_median_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     p = all_patients(spark, data_dir)
-    out = with_decade(p).join(bmi_medians(p).drop("patients"), "decade", "left")
+    out = with_decade(p).join(materialise(bmi_medians(p).drop("patients")), "decade", "left")
     bmi = F.coalesce("bmi", "median_bmi")
     return out.select("id", "split", bmi.alias("bmi"), (bmi * bmi).alias("bmi2"))
 

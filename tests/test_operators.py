@@ -109,7 +109,7 @@ def test_exact_auc_counts_ties_half(spark):
 
 def test_running_totals_are_global_in_order(spark):
     df = spark.range(0, 5000).select((F.col("id") * 7919 % 5000).alias("k"), F.lit(1).alias("one"))
-    out = running_totals(df.repartition(13), ["k"], {"cum": F.col("one")}, buckets=16)
+    out = running_totals(df.repartition(13), ["k"], {"cum": F.col("one")}, rows_per_range=100)
     bad = out.where(F.col("cum") != F.col("k") + 1).count()
     assert bad == 0
 
