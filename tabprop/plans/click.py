@@ -425,18 +425,18 @@ def _unpivot_sql(src: str, fields: list[str], keep: str = "") -> str:
         f"SELECT {lead}'{f}' AS field, CAST({f} AS VARCHAR) AS value FROM {src}" for f in fields)
 
 
-_HISTORY_SQL = "h AS (SELECT DISTINCT * FROM email_sends)"
-_PENDING_SQL = "p AS (SELECT DISTINCT * FROM pending_sends)"
-_PROFILE_SQL = ("prof AS (SELECT campaign_id, " + ", ".join(f"min({a}) AS {a}" for a in ATTRIBUTES)
+HISTORY_SQL = "h AS (SELECT DISTINCT * FROM email_sends)"
+PENDING_SQL = "p AS (SELECT DISTINCT * FROM pending_sends)"
+PROFILE_SQL = ("prof AS (SELECT campaign_id, " + ", ".join(f"min({a}) AS {a}" for a in ATTRIBUTES)
                 + ", count(*) AS campaign_rows, bool_or(contains(subject, 'Hack') OR contains(subject, 'hack'))"
                 " AS has_hackathon FROM campaigns GROUP BY campaign_id)")
-_VALID_SQL = ("(regexp_full_match(send_date, '\\d{2}-\\d{2}-\\d{4} \\d{2}:\\d{2}') "
+VALID_SQL = ("(regexp_full_match(send_date, '\\d{2}-\\d{2}-\\d{4} \\d{2}:\\d{2}') "
               "AND try_strptime(send_date, '%d-%m-%Y %H:%M') IS NOT NULL)")
 _RATES_SQL = ("count(*)::BIGINT AS sends, count(*) FILTER (WHERE is_open = 1)::BIGINT AS opens, "
               "count(*) FILTER (WHERE is_click = 1)::BIGINT AS clicks, "
               "count(*) FILTER (WHERE is_open = 1)::DOUBLE / nullif(count(is_open), 0) AS open_rate, "
               "count(*) FILTER (WHERE is_click = 1)::DOUBLE / count(*) AS click_rate")
-_SCORES_SQL = f"""{_HISTORY_SQL}, {_PENDING_SQL}, {_PROFILE_SQL},
+_SCORES_SQL = f"""{HISTORY_SQL}, {PENDING_SQL}, {PROFILE_SQL},
 us AS (SELECT user_id, avg(is_click) AS ucr, avg(is_open) AS uor FROM h GROUP BY user_id),
 ts AS (SELECT prof.communication_type, avg(is_click) AS tcr, avg(is_open) AS tor
        FROM h JOIN prof USING (campaign_id) WHERE prof.communication_type IS NOT NULL GROUP BY 1),
@@ -460,24 +460,24 @@ fac AS (SELECT u.campaign_id, product(coalesce(lik.l, fb.fb)) AS prod,
 scored AS (SELECT rated.*, rated.cp * CASE WHEN fac.miss = 0 THEN fac.prod / pc.pc END AS nb
            FROM rated LEFT JOIN fac USING (campaign_id) LEFT JOIN pc USING (campaign_id))"""
 
-USER_TARGET_RATES_SQL = f"WITH {_HISTORY_SQL} SELECT user_id, {_RATES_SQL} FROM h GROUP BY user_id"
+USER_TARGET_RATES_SQL = f"WITH {HISTORY_SQL} SELECT user_id, {_RATES_SQL} FROM h GROUP BY user_id"
 
-OPEN_CLICK_RATES_BY_TYPE_SQL = f"""WITH {_HISTORY_SQL}, {_PROFILE_SQL}
+OPEN_CLICK_RATES_BY_TYPE_SQL = f"""WITH {HISTORY_SQL}, {PROFILE_SQL}
 SELECT prof.communication_type, {_RATES_SQL} FROM h JOIN prof USING (campaign_id)
 WHERE prof.communication_type IS NOT NULL GROUP BY 1"""
 
-OPEN_CLICK_RATES_BY_HOUR_SQL = f"""WITH {_HISTORY_SQL}
+OPEN_CLICK_RATES_BY_HOUR_SQL = f"""WITH {HISTORY_SQL}
 SELECT hour(strptime(send_date, '%d-%m-%Y %H:%M'))::INT AS send_hour, {_RATES_SQL}
-FROM h WHERE {_VALID_SQL} GROUP BY 1"""
+FROM h WHERE {VALID_SQL} GROUP BY 1"""
 
-OPEN_CLICK_RATES_BY_WEEKDAY_SQL = f"""WITH {_HISTORY_SQL}
+OPEN_CLICK_RATES_BY_WEEKDAY_SQL = f"""WITH {HISTORY_SQL}
 SELECT isodow(strptime(send_date, '%d-%m-%Y %H:%M'))::INT AS weekday_type, {_RATES_SQL}
-FROM h WHERE {_VALID_SQL} GROUP BY 1"""
+FROM h WHERE {VALID_SQL} GROUP BY 1"""
 
 FIRST_TYPES_BY_NAME_SQL = f"""SELECT communication_type, open_rate, click_rate
 FROM ({OPEN_CLICK_RATES_BY_TYPE_SQL}) ORDER BY communication_type LIMIT 5"""
 
-CAMPAIGN_PERFORMANCE_SQL = f"""WITH {_HISTORY_SQL}, {_PENDING_SQL}, {_PROFILE_SQL},
+CAMPAIGN_PERFORMANCE_SQL = f"""WITH {HISTORY_SQL}, {PENDING_SQL}, {PROFILE_SQL},
 hs AS (SELECT campaign_id, count(*) AS hs, count(*) FILTER (WHERE is_open = 1) AS o, count(*) FILTER (WHERE is_click = 1) AS c
        FROM h GROUP BY 1),
 ps AS (SELECT campaign_id, count(*) AS ps FROM p GROUP BY 1),
@@ -493,22 +493,22 @@ CAMPAIGN_SEND_SHARE_SQL = """WITH r AS (SELECT DISTINCT id, campaign_id FROM ema
 SELECT campaign_id, count(*)::BIGINT AS sends, count(*)::DOUBLE / (SELECT count(*) FROM r) AS share
 FROM r GROUP BY 1"""
 
-CLICK_ATTRIBUTE_LIKELIHOODS_SQL = f"""WITH {_HISTORY_SQL}, {_PROFILE_SQL},
+CLICK_ATTRIBUTE_LIKELIHOODS_SQL = f"""WITH {HISTORY_SQL}, {PROFILE_SQL},
 clk AS (SELECT h.campaign_id, {", ".join("prof." + a for a in ATTRIBUTES)}
         FROM h LEFT JOIN prof USING (campaign_id) WHERE h.is_click = 1)
 SELECT field, value, count(*)::BIGINT AS clicked, count(*)::DOUBLE / (SELECT count(*) FROM clk) AS likelihood
 FROM ({_unpivot_sql("clk", ["campaign_id", *ATTRIBUTES])}) WHERE value IS NOT NULL GROUP BY 1, 2"""
 
-USER_CAMPAIGN_CLICK_MATRIX_SQL = f"""WITH {_HISTORY_SQL}
+USER_CAMPAIGN_CLICK_MATRIX_SQL = f"""WITH {HISTORY_SQL}
 SELECT user_id, campaign_id, count(*)::BIGINT AS sends, count(*) FILTER (WHERE is_click = 1)::BIGINT AS clicks,
        count(*) FILTER (WHERE is_click = 1)::DOUBLE / count(*) AS click_rate FROM h GROUP BY 1, 2"""
 
-PENDING_USER_HISTORY_FLAG_SQL = f"""WITH {_HISTORY_SQL}, {_PENDING_SQL},
+PENDING_USER_HISTORY_FLAG_SQL = f"""WITH {HISTORY_SQL}, {PENDING_SQL},
 u AS (SELECT user_id, count(*) AS n FROM h GROUP BY 1)
 SELECT p.id, p.user_id, coalesce(u.n, 0) > 0 AS known_user, coalesce(u.n, 0)::BIGINT AS history_sends
 FROM p LEFT JOIN u USING (user_id)"""
 
-PENDING_UNSEEN_TYPES_SQL = f"""WITH {_HISTORY_SQL}, {_PENDING_SQL}, {_PROFILE_SQL},
+PENDING_UNSEEN_TYPES_SQL = f"""WITH {HISTORY_SQL}, {PENDING_SQL}, {PROFILE_SQL},
 pt AS (SELECT prof.communication_type, count(*) AS n FROM p LEFT JOIN prof USING (campaign_id) GROUP BY 1),
 ht AS (SELECT prof.communication_type, count(*) AS n FROM h JOIN prof USING (campaign_id)
        WHERE prof.communication_type IS NOT NULL GROUP BY 1)
@@ -529,7 +529,7 @@ SELECT scored.id, scored.split,
 FROM scored LEFT JOIN pair USING (user_id, campaign_id) LEFT JOIN cs USING (campaign_id)
 LEFT JOIN pc USING (campaign_id) CROSS JOIN n"""
 
-LEAVE_ONE_OUT_USER_CLICK_RATES_SQL = f"""WITH {_HISTORY_SQL}, {_PROFILE_SQL},
+LEAVE_ONE_OUT_USER_CLICK_RATES_SQL = f"""WITH {HISTORY_SQL}, {PROFILE_SQL},
 t AS (SELECT h.*, prof.communication_type FROM h LEFT JOIN prof USING (campaign_id)),
 us AS (SELECT user_id, count(*) AS n, sum(is_click) AS c, count(is_open) AS k, sum(is_open) AS o
        FROM h GROUP BY 1),
@@ -544,7 +544,7 @@ SELECT t.id,
              / nullif(ts.k - CASE WHEN t.is_open IS NULL THEN 0 ELSE 1 END, 0), 0) AS op_loo
 FROM t LEFT JOIN us USING (user_id) LEFT JOIN ts USING (communication_type)"""
 
-CLICK_USER_RATE_AUC_SQL = f"""WITH {_HISTORY_SQL},
+CLICK_USER_RATE_AUC_SQL = f"""WITH {HISTORY_SQL},
 us AS (SELECT user_id, sum(is_click)::DOUBLE / count(*) AS s FROM h GROUP BY 1),
 sc AS (SELECT us.s AS score, count(*) FILTER (WHERE is_click = 1) AS pos, count(*) FILTER (WHERE is_click <> 1) AS neg
        FROM h JOIN us USING (user_id) GROUP BY 1),
@@ -554,10 +554,10 @@ SELECT (sum(pos) + sum(neg))::BIGINT AS rows, sum(pos)::BIGINT AS positives,
        CASE WHEN sum(pos) > 0 AND sum(neg) > 0
             THEN sum(pos * (below + neg / 2.0)) / (sum(pos) * sum(neg)) END AS auc FROM cum"""
 
-SEND_FEATURE_DERIVATION_SQL = f"""WITH {_HISTORY_SQL}, {_PENDING_SQL}, {_PROFILE_SQL},
+SEND_FEATURE_DERIVATION_SQL = f"""WITH {HISTORY_SQL}, {PENDING_SQL}, {PROFILE_SQL},
 allr AS (SELECT id, campaign_id, send_date, 'history' AS split FROM h
          UNION ALL SELECT id, campaign_id, send_date, 'pending' FROM p),
-v AS (SELECT allr.*, CASE WHEN {_VALID_SQL} THEN strptime(send_date, '%d-%m-%Y %H:%M') END AS ts FROM allr)
+v AS (SELECT allr.*, CASE WHEN {VALID_SQL} THEN strptime(send_date, '%d-%m-%Y %H:%M') END AS ts FROM allr)
 SELECT id, split, hour(ts)::INT AS send_hour,
        CASE WHEN hour(ts) BETWEEN 1 AND 6 THEN 'EM' WHEN hour(ts) BETWEEN 7 AND 12 THEN 'M'
             WHEN hour(ts) BETWEEN 13 AND 18 THEN 'AN' WHEN hour(ts) BETWEEN 19 AND 23 THEN 'N' END
@@ -570,9 +570,9 @@ SEND_CAMPAIGN_ENRICH_SQL = """SELECT s.id, s.user_id, s.campaign_id, s.send_date
        c.email_body, c.subject, c.email_url
 FROM email_sends s LEFT JOIN campaigns c USING (campaign_id)"""
 
-LATE_ARRIVAL_REPORT_SQL = f"""WITH {_HISTORY_SQL}, {_PENDING_SQL},
+LATE_ARRIVAL_REPORT_SQL = f"""WITH {HISTORY_SQL}, {PENDING_SQL},
 allr AS (SELECT send_date, received_at FROM h UNION ALL SELECT send_date, received_at FROM p),
-v AS (SELECT strptime(send_date, '%d-%m-%Y %H:%M') AS ts, received_at FROM allr WHERE {_VALID_SQL})
+v AS (SELECT strptime(send_date, '%d-%m-%Y %H:%M') AS ts, received_at FROM allr WHERE {VALID_SQL})
 SELECT ts::DATE AS send_day, count(*)::BIGINT AS rows,
        count_if(epoch_us(received_at) - epoch_us(ts) > 24 * 3600e6)::BIGINT AS late_rows,
        max((epoch_us(received_at) - epoch_us(ts)) / 3600e6) AS max_delay_hours

@@ -11,11 +11,13 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabprop.functions.columns import hours_between, send_time
+from tabprop.operators.frames import distinct_rows
 from tabprop.operators.models import blend_weighted, class_weight_column, fit_logistic, positive_probability
+from tabprop.operators.ordering import positions
 from tabprop.plans.click import ClickData, campaign_profile, first_level_scores
 from tabprop.session import checkpoint_root, materialise
 from tabprop.sources.sinks import committed_attempt, input_fingerprint, read_committed, write_scores
@@ -118,3 +120,34 @@ def click_blend_holdout_auc(spark: SparkSession, data_dir: str, holdout_share: f
     ).select("cutoff", "is_click", "s.*")
     return roc_auc(long, "is_click", "score", by=["cutoff", "score_name"]).select(
         "cutoff", "score_name", "rows", "positives", "auc")
+
+
+def click_score_lift(spark: SparkSession, data_dir: str, groups: int = 10) -> DataFrame:
+    """Clicks that the highest scores capture on the latest fifth of the sends.
+
+    The scores are those of ``propensity``, learned from the earlier sends. Held-out
+    sends fall into ``groups`` groups of like size, highest scores first.
+    """
+    d = ClickData.load(spark, data_dir)
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    sends = distinct_rows(d.sends, "id", ["user_id", "campaign_id", "send_date", "is_open", "is_click"]).withColumn(
+        "minute", F.round(hours_between(epoch, send_time("send_date")) * 60).cast("bigint"))
+    ordered = materialise(positions(sends.where(F.col("minute").isNotNull()), ["minute", "id"], "place"))
+    n = ordered.count()
+    early, late = (ordered.where(F.col("place") <= n - n // 5), ordered.where(F.col("place") > n - n // 5))
+    scores = propensity(early, late.select("id", "user_id", "campaign_id"), d.campaigns)
+    scored = late.select("id", F.col("is_click").alias("click")).join(
+        scores.select("id", F.col("is_click").alias("score"), (-F.col("is_click")).alias("order")), "id")
+    ranked = positions(materialise(scored), ["order", "id"], "place")
+
+    size, larger = divmod(n // 5, groups)
+    at = F.col("place") - 1
+    group = F.when(at < larger * (size + 1), F.floor(at / (size + 1))).otherwise(
+        larger + F.floor((at - larger * (size + 1)) / max(size, 1))) + 1
+    report = ranked.groupBy(group.cast("int").alias("score_group")).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("click").cast("bigint").alias("clicks"), F.avg("score").alias("mean_score"))
+    higher = Window.orderBy("score_group")
+    every = Window.partitionBy()
+    return report.select(
+        "score_group", "rows", "clicks", "mean_score", (F.col("clicks") / F.col("rows")).alias("click_rate"),
+        F.try_divide(F.sum("clicks").over(higher), F.sum("clicks").over(every)).alias("click_share"))

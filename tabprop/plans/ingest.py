@@ -9,6 +9,10 @@ after a stop, leaves exactly one complete copy of the output.
 
 from __future__ import annotations
 
+import uuid
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +21,7 @@ from tabprop.operators.frames import dedupe
 from tabprop.operators.profile import incomplete_rows, null_profile
 from tabprop.session import checkpoint_root
 from tabprop.sources.sinks import input_fingerprint, read_committed, write_committed
-from tabprop.sources.tables import SCHEMAS, read_table
+from tabprop.sources.tables import SCHEMAS, read_csv, read_table, write_csv
 
 TABLES = list(SCHEMAS)
 COUNT_COLS = ["total_links", "no_of_internal_links", "no_of_images", "no_of_sections"]
@@ -120,6 +124,29 @@ def incomplete_row_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def column_report(df: DataFrame, table_name: str) -> DataFrame:
+    """Type, rows, missing values and distinct values of each column, from one pass."""
+    counts = df.agg(F.count(F.lit(1)).alias("rows"), *[F.count(c).alias(f"known_{c}") for c in df.columns],
+                    *[F.count_distinct(c).alias(f"distinct_{c}") for c in df.columns])
+    report = F.array(*[F.struct(
+        F.lit(c).alias("column_name"), F.lit(kind).alias("column_type"), F.col("rows"),
+        (F.col("rows") - F.col(f"known_{c}")).alias("missing"), F.col(f"distinct_{c}").alias("distinct_values"))
+        for c, kind in df.dtypes])
+    return counts.select(F.lit(table_name).alias("table_name"), F.explode(report).alias("c")).select("table_name", "c.*")
+
+
+def untyped_csv_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write each table as headed CSV files, load them without a schema and report what each column holds."""
+    root = f"{_job_dir(spark, out_dir, 'csv')}/{uuid.uuid4().hex}"
+
+    def load(name: str) -> DataFrame:
+        write_csv(read_table(spark, data_dir, name), f"{root}/{name}")
+        return column_report(read_csv(spark, f"{root}/{name}", multiline=True), name)
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return reduce(DataFrame.unionByName, pool.map(load, TABLES))
+
+
 # ------------------------------------------------- expected results as SQL (DuckDB)
 # Each constant states one query's result over views named like the tables.
 

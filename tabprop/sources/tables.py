@@ -75,25 +75,42 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return df
 
 
+MISSING = ("", "NA", "N/A", "NaN", "NULL", "n/a", "nan", "null")
+WHOLE = r"^[+-]?\d+\z"
+NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
+
+
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write headed CSV files that keep text as it is, blanks at either end and line breaks included."""
+    df.write.options(header=True, quoteAll=True, escape='"', ignoreLeadingWhiteSpace=False,
+                     ignoreTrailingWhiteSpace=False, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path)
+
+
+def inferred_types(df: DataFrame) -> dict[str, str]:
+    """The type that fits all values of each text column: ``bigint``, else ``double``, else ``string``.
+
+    A column without values is text. All columns are judged in one pass.
+    """
+    found = df.agg(*[
+        F.when(F.bool_and(F.when(F.col(c).isNotNull(), F.col(c).rlike(WHOLE) & F.col(c).try_cast("bigint").isNotNull())),
+               "bigint")
+        .when(F.bool_and(F.col(c).rlike(NUMBER)), "double").otherwise("string").alias(c) for c in df.columns]).first()
+    return found.asDict()
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
-             na_values: tuple[str, ...] = ("", "NA", "N/A", "NaN", "nan", "null"),
-             multiline: bool = False) -> DataFrame:
-    """Read a headed CSV whose missing values are written as ``na_values``.
+             na_values: tuple[str, ...] = MISSING, multiline: bool = False) -> DataFrame:
+    """Read headed CSV files whose missing values are written as ``na_values``.
 
     Every column is read as text, missing-value tokens become null, and the
-    columns are then cast to ``schema`` (left as text without one). Quoted
-    fields may hold doubled quotes, commas and, with ``multiline``, newlines.
+    columns are then cast to ``schema``, or without one to the types that fit
+    their values. Quoted fields may hold doubled quotes, commas and, with
+    ``multiline``, newlines.
     """
-    reader = (spark.read.option("header", True).option("escape", '"')
-              .option("multiLine", multiline).option("mode", "PERMISSIVE"))
+    reader = spark.read.options(header=True, escape='"', multiLine=multiline, mode="PERMISSIVE")
     if schema is not None:
-        text_schema = StructType([StructField(f.name, StringType(), True) for f in schema.fields])
-        raw = reader.schema(text_schema).csv(path)
-    else:
-        raw = reader.csv(path)
-    tokens = list(na_values)
-    cleaned = {c: F.when(F.col(c).isin(tokens), F.lit(None)).otherwise(F.col(c)) for c in raw.columns}
-    df = raw.withColumns(cleaned)
-    if schema is None:
-        return df
-    return df.select([F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
+        reader = reader.schema(StructType([StructField(f.name, StringType(), True) for f in schema.fields]))
+    raw = reader.csv(path)
+    df = raw.withColumns({c: F.when(~F.col(c).isin(*na_values), F.col(c)) for c in raw.columns})
+    types = {f.name: f.dataType.simpleString() for f in schema} if schema is not None else inferred_types(df)
+    return df.select([F.col(c).try_cast(t).alias(c) for c, t in types.items()])

@@ -1,6 +1,6 @@
 import pytest
 
-from tabprop.plans import click
+from tabprop.plans import click, drift, recipients
 from tests.compare import check_query
 
 CASES = [
@@ -24,6 +24,9 @@ CASES = [
     (click.send_feature_derivation, click.SEND_FEATURE_DERIVATION_SQL),
     (click.send_campaign_enrich, click.SEND_CAMPAIGN_ENRICH_SQL),
     (click.late_arrival_report, click.LATE_ARRIVAL_REPORT_SQL),
+    (recipients.email_recency_features, recipients.EMAIL_RECENCY_FEATURES_SQL),
+    (recipients.email_text_affinity, recipients.EMAIL_TEXT_AFFINITY_SQL),
+    (drift.scoring_drift_report, drift.SCORING_DRIFT_REPORT_SQL),
 ]
 
 

@@ -103,3 +103,11 @@ def test_blend_ranks_held_out_patients(spark, sf001):
     assert set(report) == {"logistic", "boosted_trees", "categorical_trees", "blend"}
     assert len({(r["rows"], r["positives"]) for r in report.values()}) == 1
     assert report["blend"]["auc"] >= 0.75
+
+
+def test_high_scores_capture_most_later_clicks(spark, sf001):
+    groups = sorted(click_models.click_score_lift(spark, sf001).collect())
+    assert [g["score_group"] for g in groups] == list(range(1, 11))
+    assert [g["rows"] for g in groups] == sorted((g["rows"] for g in groups), reverse=True)
+    assert groups[0]["rows"] - groups[-1]["rows"] <= 1
+    assert groups[4]["click_share"] > 0.55 and groups[-1]["click_share"] == 1
