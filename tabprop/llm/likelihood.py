@@ -1,17 +1,25 @@
-"""Masked pseudo-likelihood of documents under a small two-sided window network.
-
-A word is a bucket of a fixed hash vocabulary, and buckets of like total frequency form
-classes. The network sees the classes of two words on each side and predicts the class
-in between; the bucket within its class follows from corpus counts. A document's score
-is the sum of these conditional log-probabilities over all its words.
-
-Counts and training cover every document. Each partition trains a copy of the network
-on its own texts, and the copies are averaged, weighted by words; only the vocabulary's
-counts and the averaged network, both of fixed size, reach the driver.
+"""Masked pseudo-likelihood of documents under a two-sided window network.
+
+The network embeds the two words on each side of a position and predicts the very word
+in between. Every distinct word of the corpus has its own count and its own vectors, one
+as a neighbour and one as the word to predict, so the model grows with the corpus. A
+document's score is the sum of the log-probabilities of all its words.
+
+1. Each task cuts its texts into blocks, numbers the words of a block, and trains the
+   vectors of these words on the block. All blocks start from the same vectors.
+2. Words meet by their digest: counts are added up, vectors averaged by count, and every
+   block gets back those of its own words.
+3. Each block scores its documents.
+
+A probability is the word's share of the corpus times ``exp(score)``, over the mean of
+``exp(score)`` for a fixed draw of words from the corpus: a sampled softmax. The driver
+only sees that draw. Words are told apart by 64-bit digests; among a hundred million
+words, the chance that any two share one is below one in a thousand.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,122 +28,156 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabprop.llm.common import texts
+from tabprop.llm.common import stored, texts
 
-BUCKETS = 1 << 16
-CLASSES = 64
-HIDDEN = 16
+WIDTH = 8
 SIDES = (-2, -1, 1, 2)
-BATCH = 4096
-SHAPES = ((len(SIDES), CLASSES + 1, HIDDEN), (HIDDEN, CLASSES), (CLASSES,))
-
-
-def buckets(text: bytes | None) -> np.ndarray:
-    words = text.split() if text else []
-    return (np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)) % np.uint64(BUCKETS)).astype(np.int64)
+SIGNS = np.array([[1, 1, 1, 1, -1, -1, -1, -1], [1, 1, 1, 1, 1, 1, 1, 1],
+                  [1, -1, 1, -1, 1, -1, 1, -1], [1, -1, -1, 1, 1, -1, -1, 1]], "f4")
+BLOCK = 1 << 22
+BATCH = 2048
+NOISE = 64
+DRAWN = 128
+STEPS = 32  # stored vectors are whole multiples of 1/32
+EDGE = b""  # stands twice before every text and after the last
 
 
-def bucket_counts(docs: DataFrame) -> np.ndarray:
-    """How often the whole corpus has a word of each bucket."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(BUCKETS, np.int64)
-        for batch in batches:
-            for text in texts(batch.column(0)):
-                np.add.at(total, buckets(text), 1)
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["bucket", "n"])
-
-    sums = docs.select("text").mapInArrow(run, "bucket bigint, n bigint").groupBy("bucket").agg(F.sum("n"))
-    counts = np.zeros(BUCKETS, np.int64)
-    for bucket, n in sums.collect():
-        counts[bucket] = n
-    return counts
+def first_vectors(digests: np.ndarray) -> np.ndarray:
+    """Where training starts: a neighbour vector that follows from the digest, and zeros."""
+    mixed = (digests ^ (digests >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15)
+    return np.hstack([mixed.view("i1").reshape(-1, WIDTH) / np.float32(256), np.zeros((len(digests), WIDTH), "f4")]).astype("f4")
 
 
-def classes_of(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The class of each bucket, and the log-probability of the bucket within it."""
-    order = np.argsort(-counts, kind="stable")
-    share = (counts + 1) / (counts + 1).sum()
-    before = np.cumsum(share[order]) - share[order]
-    kind = np.empty(BUCKETS, np.int64)
-    kind[order] = np.minimum((before * CLASSES).astype(np.int64), CLASSES - 1)
-    return kind, np.log(share / np.bincount(kind, share, CLASSES)[kind])
+def hidden_values(vectors: np.ndarray) -> np.ndarray:
+    """What the network makes of the neighbours of all but the two outer positions on each side."""
+    n = len(vectors) - 4
+    return np.tanh(sum(sign * vectors[2 + s:2 + s + n, :WIDTH] for s, sign in zip(SIDES, SIGNS)))
 
 
-def start_network(counts: np.ndarray, kind: np.ndarray) -> list[np.ndarray]:
+def train(words: np.ndarray, table: np.ndarray, rate: float = 0.15) -> None:
+    """Fit ``table`` to a run of words, in place; short runs are read several times."""
     rng = np.random.default_rng(0)
-    bias = np.log(np.bincount(kind, counts, CLASSES) + 1.0)
-    return [rng.normal(0, 0.3, SHAPES[0]).astype("f4"), rng.normal(0, 0.1, SHAPES[1]).astype("f4"),
-            (bias - np.log(np.exp(bias - bias.max()).sum()) - bias.max()).astype("f4")]
-
-
-def forward(net: list[np.ndarray], around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hidden values, and log-probabilities of every class for each row of neighbour classes."""
-    hidden = np.tanh(sum(net[0][i][around[:, i]] for i in range(len(SIDES))))
-    out = hidden @ net[1] + net[2]
-    out -= out.max(axis=1, keepdims=True)
-    out -= np.log(np.exp(out).sum(axis=1, keepdims=True))
-    return hidden, out
-
-
-def neighbours(kinds: np.ndarray) -> np.ndarray:
-    """Classes at ``SIDES`` of every word; ``CLASSES`` stands for the text's edge."""
-    padded = np.pad(kinds, 2, constant_values=CLASSES)
-    return np.stack([padded[2 + s:2 + s + len(kinds)] for s in SIDES], axis=1)
-
+    seen = np.ones((len(table), 2, 1), "f4")
+    for _ in range(max(1, min(10, (1 << 20) // len(words)))):
+        for at in range(0, len(words) - 4, BATCH):
+            own = words[at:at + BATCH + 4]
+            noise = words[rng.integers(0, len(words), NOISE)]
+            vectors, others = table[own], table[noise, WIDTH:]
+            hidden, target = hidden_values(vectors), vectors[2:-2, WIDTH:]
+            right, wrong = np.exp((hidden * target).sum(axis=1, keepdims=True)), np.exp(hidden @ others.T)
+            total = right + wrong.sum(axis=1, keepdims=True)
+            right, wrong = right / total - 1, wrong / total
+            back = (right * target + wrong @ others) * (1 - hidden ** 2)
+            slope = np.zeros((len(own) + NOISE, 2 * WIDTH), "f4")
+            slope[2:len(own) - 2, WIDTH:] = right * hidden
+            slope[len(own):, WIDTH:] = wrong.T @ hidden
+            for s, sign in zip(SIDES, SIGNS):
+                slope[2 + s:2 + s + len(back), :WIDTH] += sign * back
+            rows = np.concatenate([own, noise])
+            order = np.argsort(rows, kind="stable")
+            starts = np.flatnonzero(np.diff(rows[order], prepend=-1))
+            moved, slope = rows[order][starts], np.add.reduceat(slope[order], starts).reshape(-1, 2, WIDTH)
+            seen[moved] += (slope ** 2).mean(axis=2, keepdims=True)
+            table[moved] -= (rate * slope / np.sqrt(seen[moved])).reshape(-1, 2 * WIDTH)
+
+
+def packed(vectors: np.ndarray) -> np.ndarray:
+    return np.clip(np.rint(vectors * STEPS), -127, 127).astype("i1")
+
+
+def in_line(coded: list[np.ndarray]) -> np.ndarray:
+    """All texts, which start with two edges each, in one run that also ends with two."""
+    return np.concatenate([*coded, coded[0][:2]])
+
+
+def trained_blocks(docs: DataFrame, bits: int) -> DataFrame:
+    """A row for each document with its word numbers after two edges, and rows with the words of each block.
+
+    Words are numbered in the order of their digests, whose first ``bits`` are the ``shelf``.
+    """
+    def finish(ids: list, coded: list[np.ndarray], numbers: dict[bytes, int]) -> Iterator[pa.RecordBatch]:
+        digests = np.fromiter(map(xxhash.xxh3_64_intdigest, numbers), np.uint64, len(numbers))
+        order = np.argsort(digests)
+        place = np.empty(len(order), np.int32)
+        place[order] = np.arange(len(order))
+        digests, coded, doc_ids = digests[order], [place[c] for c in coded], pa.concat_arrays(ids)
+        line, table = in_line(coded), first_vectors(digests)
+        train(line, table)
+        counts, table, block = np.bincount(line, minlength=len(digests)), packed(table), uuid.uuid4().hex
+        names = ["block", "shelf", "doc_id", "words", "counts", "vectors"]
+        for at in range(0, len(coded), 1000):
+            some = coded[at:at + 1000]
+            none = pa.nulls(len(some), pa.binary())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([block] * len(some)), pa.nulls(len(some), pa.int64()), doc_ids[at:at + 1000],
+                 pa.array([c.tobytes() for c in some], pa.binary()), none, none], names)
+        shelves, starts = np.unique(digests >> np.uint64(64 - bits), return_index=True)
+        cuts = list(zip(starts, [*starts[1:], len(digests)]))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([block] * len(cuts)), pa.array(shelves.astype(np.int64)), pa.nulls(len(cuts), doc_ids.type),
+             *(pa.array([x[a:b].tobytes() for a, b in cuts], pa.binary()) for x in (digests, counts.astype("i4"), table))], names)
 
-def step(net: list[np.ndarray], around: np.ndarray, target: np.ndarray, rate: float) -> None:
-    """One step of gradient descent on a batch, in place."""
-    hidden, out = forward(net, around)
-    error = np.exp(out)
-    error[np.arange(len(target)), target] -= 1
-    error *= rate / len(target)
-    back = (error @ net[1].T) * (1 - hidden ** 2)
-    net[1] -= hidden.T @ error
-    net[2] -= error.sum(axis=0)
-    hot = np.eye(CLASSES + 1, dtype="f4")
-    for i in range(len(SIDES)):
-        net[0][i] -= hot[around[:, i]].T @ back
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, coded, numbers, size = [], [], {EDGE: 0}, 0
+        for batch in batches:
+            first = 0
+            for row, text in enumerate(texts(batch.column(1))):
+                words = text.split() if text else []
+                coded.append(np.array([0, 0, *[numbers.setdefault(w, len(numbers)) for w in words]], np.int32))
+                size += len(words)
+                if size >= BLOCK:
+                    yield from finish([*ids, batch.column(0)[first:row + 1]], coded, numbers)
+                    ids, coded, numbers, size, first = [], [], {EDGE: 0}, 0, row + 1
+            if first < batch.num_rows:
+                ids.append(batch.column(0)[first:])
+        if coded:
+            yield from finish(ids, coded, numbers)
 
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(
+        run, f"block string, shelf bigint, doc_id {kind}, words binary, counts binary, vectors binary")
 
-def train(docs: DataFrame, counts: np.ndarray, kind: np.ndarray, rate: float = 2.0) -> list[np.ndarray]:
-    """The average of the networks that each partition trains on all its words."""
-    shared = docs.sparkSession.sparkContext.broadcast((start_network(counts, kind), kind))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first, kind = shared.value
-        net, held, size, seen = [p.copy() for p in first], [], 0, 0
+def joined(column: pa.ChunkedArray, kind: str) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
 
-        def learn(rest: int) -> None:
-            nonlocal held, size, seen
-            around, target = (np.concatenate(c) for c in zip(*held))
-            whole = len(target) - len(target) % BATCH if rest else len(target)
-            for at in range(0, whole, BATCH):
-                step(net, around[at:at + BATCH], target[at:at + BATCH], rate)
-            held, size, seen = [(around[whole:], target[whole:])], len(target) - whole, seen + whole
 
-        for batch in batches:
-            for text in texts(batch.column(0)):
-                kinds = kind[buckets(text)]
-                if len(kinds):
-                    held.append((neighbours(kinds), kinds))
-                    size += len(kinds)
-                if size >= 16 * BATCH:
-                    learn(1)
-        if size:
-            learn(0)
-        if seen:
-            flat = np.concatenate([p.ravel() for p in net]).astype("f8")
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(len(flat))), pa.array(flat * seen), pa.array(np.full(len(flat), seen))], ["at", "value", "n"])
+def merge_shelf(rows: pa.Table) -> pa.Table:
+    """Counts and vectors over all blocks, for the words of each block; and a draw of words.
 
-    sums = docs.select("text").mapInArrow(run, "at bigint, value double, n bigint").groupBy("at").agg(
-        (F.sum("value") / F.sum("n")).alias("value")).orderBy("at").collect()
-    if not sums:
-        return start_network(counts, kind)
-    flat = np.array([r[1] for r in sums], "f4")
-    ends = np.cumsum([int(np.prod(s)) for s in SHAPES])
-    return [part.reshape(shape) for part, shape in zip(np.split(flat, ends[:-1]), SHAPES)]
+    What a single use teaches about a word says nothing about that use, so the vector to
+    predict a word shrinks by one part in its count, to nothing for words used once.
+    """
+    digests, counts = joined(rows["words"], "u8"), joined(rows["counts"], "i4")
+    vectors = joined(rows["vectors"], "i1").reshape(-1, 2 * WIDTH)
+    order = np.argsort(digests, kind="stable")
+    new = np.diff(digests[order], prepend=~digests[order[:1]]) != 0
+    starts, word = np.flatnonzero(new), np.empty(len(order), np.int64)
+    word[order] = np.cumsum(new) - 1
+    total = np.add.reduceat(counts[order].astype(np.int64), starts)
+    mean = np.add.reduceat(vectors[order] * counts[order, None].astype("f4"), starts) / total[:, None]
+    mean[:, WIDTH:] *= (1 - 1 / total)[:, None]
+    mean = np.clip(np.rint(mean), -127, 127).astype("i1")
+    rng = np.random.default_rng(int(digests[order[0]]))
+    drawn = np.searchsorted(np.cumsum(total), rng.integers(0, total.sum(), DRAWN), side="right")
+    ends = np.cumsum([len(c) // 4 for c in rows["counts"].to_pylist()])
+    parts = [word[a:b] for a, b in zip([0, *ends], ends)]
+    return pa.table({
+        "block": pa.array([*rows["block"].to_pylist(), None], pa.string()),
+        "shelf": pa.array([*rows["shelf"].to_pylist(), rows["shelf"][0].as_py()], pa.int64()),
+        "counts": pa.array([*(total[p].tobytes() for p in parts), total.sum().tobytes()], pa.binary()),
+        "vectors": pa.array([*(mean[p].tobytes() for p in parts), mean[drawn].tobytes()], pa.binary())})
+
+
+def common_draw(merged: DataFrame) -> tuple[int, np.ndarray]:
+    """The number of words in the corpus, and the vectors of words drawn from all of it."""
+    rows = merged.where(F.col("block").isNull()).orderBy("shelf").select("counts", "vectors").collect()
+    sizes = np.array([np.frombuffer(r[0], "i8")[0] for r in rows], np.int64)
+    if not len(sizes):
+        return 0, np.zeros((DRAWN, WIDTH), "f4")
+    shelf = np.random.default_rng(0).choice(len(sizes), DRAWN, p=sizes / sizes.sum())
+    drawn = np.stack([np.frombuffer(r[1], "i1").reshape(DRAWN, -1) for r in rows])
+    return int(sizes.sum()), drawn[shelf, np.arange(DRAWN), WIDTH:].astype("f4") / STEPS
 
 
 def pseudo_likelihood(docs: DataFrame) -> DataFrame:
@@ -144,26 +186,33 @@ def pseudo_likelihood(docs: DataFrame) -> DataFrame:
     The model comes from all texts of ``docs``. Null and blank texts have no words, a
     likelihood of 0 and a null mean. Repeated rows count and score each time.
     """
-    counts = bucket_counts(docs)
-    kind, inside = classes_of(counts)
-    model = docs.sparkSession.sparkContext.broadcast((train(docs, counts, kind), kind, inside))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        net, kind, inside = model.value
-        for batch in batches:
-            sizes, sums = [], []
-            for text in texts(batch.column(1)):
-                own = buckets(text)
-                kinds, total = kind[own], float(inside[own].sum())
-                around = neighbours(kinds)
-                for at in range(0, len(kinds), BATCH):
-                    target = kinds[at:at + BATCH]
-                    total += float(forward(net, around[at:at + BATCH])[1][np.arange(len(target)), target].sum(dtype="f8"))
-                sizes.append(len(own))
-                sums.append(total)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(sums, pa.float64())], ["doc_id", "n_words", "log_likelihood"])
-
-    kind_of_id = docs.schema["doc_id"].dataType.simpleString()
-    scored = docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind_of_id}, n_words bigint, log_likelihood double")
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = stored(trained_blocks(docs, bits=max(6, (size >> 24).bit_length())), "word-blocks")
+    words = blocks.where(F.col("shelf").isNotNull()).select("block", "shelf", "words", "counts", "vectors")
+    merged = stored(words.groupBy("shelf").applyInArrow(
+        merge_shelf, "block string, shelf bigint, counts binary, vectors binary"), "word-vectors")
+    model = docs.sparkSession.sparkContext.broadcast(common_draw(merged))
+
+    def score(texts: pa.Table, words: pa.Table) -> pa.Table:
+        total, drawn = model.value
+        words = words.sort_by("shelf")
+        share = np.log(joined(words["counts"], "i8") / total)
+        table = joined(words["vectors"], "i1").reshape(-1, 2 * WIDTH)
+        coded = [np.frombuffer(t, np.int32) for t in texts["words"].to_pylist()]
+        line, sums = in_line(coded), np.zeros(sum(map(len, coded)) + 1)
+        for at in range(0, len(line) - 4, BATCH):
+            own = line[at:at + BATCH + 4]
+            vectors = table[own].astype("f4") / STEPS
+            hidden = hidden_values(vectors)
+            sums[at + 3:at + 3 + len(hidden)] = share[own[2:-2]] + (hidden * vectors[2:-2, WIDTH:]).sum(axis=1) - np.log(
+                np.exp(hidden @ drawn.T).mean(axis=1))
+        sums, ends = np.cumsum(sums), np.cumsum([len(c) for c in coded])
+        starts = np.array([0, *ends[:-1]]) + 2
+        return pa.table({"doc_id": texts["doc_id"], "n_words": ends - starts, "log_likelihood": sums[ends] - sums[starts]})
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    coded = blocks.where(F.col("shelf").isNull()).select("block", "doc_id", "words")
+    own = merged.where(F.col("block").isNotNull())
+    scored = coded.groupBy("block").cogroup(own.groupBy("block")).applyInArrow(
+        score, f"doc_id {kind}, n_words bigint, log_likelihood double")
     return scored.withColumn("per_word", F.try_divide("log_likelihood", "n_words"))

@@ -25,3 +25,29 @@ def test_texts_in_order_score_higher_than_shuffled_ones(spark):
 
 def test_empty_table(spark):
     assert pseudo_likelihood(documents(spark, [])).count() == 0
+
+
+def test_neighbours_decide_between_words_of_like_frequency(spark):
+    rng = random.Random(3)
+    # Made-up language of 6,000 about equally frequent words; a word's topic is that of its neighbours.
+    rows, shuffled = [], set()
+    for i in range(3000):
+        topics = [rng.randrange(20) for _ in range(8)]
+        words = [f"t{t}x{rng.randrange(300)}" for t in topics for _ in range(25)]
+        if i % 20 == 0:
+            rng.shuffle(words)
+            shuffled.add(i)
+        rows.append((i, " ".join(words)))
+    got = {r.doc_id: r.per_word for r in pseudo_likelihood(documents(spark, rows).coalesce(2)).collect()}
+    worst = sorted(got, key=got.get)[:len(shuffled)]
+    assert len(set(worst) & shuffled) >= 0.9 * len(shuffled)
+
+
+def test_words_used_once_never_share_the_count_of_others(spark):
+    # Made-up text: 3,000 frequent words, and 2,000 documents of a single word that is used only there.
+    rng = random.Random(4)
+    rows = [(i, " ".join(f"often{rng.randrange(3000)}" for _ in range(200))) for i in range(1000)]
+    rows += [(5000 + i, f"once{i}") for i in range(2000)]
+    got = {r.doc_id: r.per_word for r in pseudo_likelihood(documents(spark, rows).coalesce(2)).collect()}
+    rare = [got[5000 + i] for i in range(2000)]
+    assert max(rare) < -10 and max(rare) - min(rare) < 0.01
