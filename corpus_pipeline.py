@@ -40,8 +40,8 @@ def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def best_fit_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every document in pieces, and the place of each in a sequence of 2048."""
-    return packing.packed_sequences(docs, os.environ["TOKENIZER_DIR"], capacity=2048)
+    """The token ids of every document in pieces, and their places in sequences of 2048 in training order."""
+    return packing.ordered_sequences(docs, os.environ["TOKENIZER_DIR"], capacity=2048)
 
 
 STAGES = [

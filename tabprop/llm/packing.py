@@ -242,3 +242,55 @@ def pack(pieces: DataFrame, capacity: int = 2048, order: tuple[str, ...] = ("doc
 def packed_sequences(docs: DataFrame, tokenizer_dir: str, capacity: int = 2048) -> DataFrame:
     """Every piece of every document with its token ids and its place in a sequence."""
     return pack(stored(token_pieces(docs, tokenizer_dir, capacity), "pieces"), capacity)
+
+
+def row_places(docs: DataFrame) -> DataFrame:
+    """``docs`` plus ``place``, which grows in the order of the rows.
+
+    A table read from files has the order in which they were written, whatever way
+    Spark splits them; anything else has the order that its plan gives.
+    """
+    if not (docs._jdf.queryExecution().analyzed().children().isEmpty() and docs.inputFiles()):
+        return docs.withColumn("place", F.monotonically_increasing_id())
+    rows = docs.select("*", F.col("_metadata.file_path").alias("__file"), F.col("_metadata.row_index").alias("__row"))
+    sizes = dict(map(tuple, rows.groupBy("__file").count().collect()))
+    names = sorted(sizes, key=lambda name: (len(name), name))
+    firsts = np.cumsum([0] + [sizes[name] for name in names]).tolist()
+    table = docs.sparkSession.createDataFrame(list(zip(names, firsts)), "__file string, __first bigint")
+    return rows.join(F.broadcast(table), "__file").withColumn("place", F.col("__first") + F.col("__row")).select(*docs.columns, "place")
+
+
+def pack_section(pieces: pa.Table, capacity: int) -> pa.Table:
+    """Pack one section; its sequences are numbered by the mean place of their pieces."""
+    place, piece, length = (pieces[c].to_numpy() for c in ("place", "piece", "length"))
+    waiting = defaultdict(list)
+    for row in np.lexsort((piece, place))[::-1].tolist():
+        waiting[int(length[row])].append(row)
+    filled = [[waiting[size].pop() for size in sorted(parts, reverse=True) for _ in range(parts[size])]
+              for run, parts in pack_counts({size: len(rows) for size, rows in waiting.items()}, capacity) for _ in range(run)]
+    filled.sort(key=lambda rows: (place[rows].mean(), rows))
+    sequence, offset = np.empty(len(place), np.int64), np.empty(len(place), np.int64)
+    for number, rows in enumerate(filled):
+        sequence[rows] = number
+        offset[rows] = np.cumsum(length[rows]) - length[rows]
+    return pieces.drop_columns(["place"]).append_column("sequence_id", pa.array(sequence)).append_column("offset", pa.array(offset))
+
+
+def ordered_sequences(docs: DataFrame, tokenizer_dir: str, capacity: int = 2048, section: int = 1024) -> DataFrame:
+    """``packed_sequences`` that follow the order of ``docs``.
+
+    Each ``section`` of successive documents is packed on its own, so a sequence only has
+    pieces that are near each other in training, and two uses of a document stay apart.
+    """
+    spark, kind = docs.sparkSession, docs.schema["doc_id"].dataType.simpleString()
+    placed = row_places(docs).select(F.struct("doc_id", "place").alias("doc_id"), "text")
+    pieces = token_pieces(placed, tokenizer_dir, capacity).select(
+        F.floor(F.col("doc_id.place") / section).alias("section"), "doc_id.place", "doc_id.doc_id", "piece", "start", "length", "ids")
+    packed = stored(pieces.groupBy("section").applyInArrow(
+        lambda rows: pack_section(rows, capacity),
+        f"section bigint, doc_id {kind}, piece int, start bigint, length bigint, ids binary, sequence_id bigint, offset bigint"), "sections")
+    sizes = sorted(map(tuple, packed.groupBy("section").agg(F.max("sequence_id") + 1).collect()))
+    firsts = np.cumsum([0] + [n for _, n in sizes]).tolist()
+    table = spark.createDataFrame([(s, first) for (s, _), first in zip(sizes, firsts)], "section bigint, __first bigint")
+    return packed.join(F.broadcast(table), "section").withColumn(
+        "sequence_id", F.col("sequence_id") + F.col("__first")).drop("section", "__first")
