@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabprop.llm import likelihood, mixing, neighbours, packing, quality, simhash, substrings, tokens, urls, warc
+from tabprop.llm import likelihood, mixing, neighbours, packing, quality, simhash, substrings, tokens, urls, warc, whitening
 from tabprop.llm.common import SEPARATORS, read, shared_folder, stored
 
 
@@ -81,3 +81,12 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Masked pseudo-likelihood of every document under a network trained on all of them."""
     return likelihood.pseudo_likelihood(read(spark, data_dir, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector on the eight widest principal axes of all vectors, with unit variance.
+
+    ``deviation`` is null where the exact sum exceeds a bigint.
+    """
+    rows = whitening.whiten(read(spark, data_dir, "embeddings"), components=8, scale=1024)
+    return rows.withColumn("deviation", F.expr("try_cast(deviation as bigint)"))
