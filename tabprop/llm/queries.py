@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabprop.llm import likelihood, mixing, neighbours, packing, quality, simhash, substrings, tokens, urls, warc, whitening
+from tabprop.llm import likelihood, mixing, neighbours, packing, quality, simhash, substrings, tokens, urls, vector_copies, warc, whitening
 from tabprop.llm.common import SEPARATORS, read, shared_folder, stored
 
 
@@ -90,3 +90,9 @@ def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     rows = whitening.whiten(read(spark, data_dir, "embeddings"), components=8, scale=1024)
     return rows.withColumn("deviation", F.expr("try_cast(deviation as bigint)"))
+
+
+def vector_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and group of every vector: cosine 0.9 or more; the smallest id of a group is kept."""
+    groups = vector_copies.near_copies(read(spark, data_dir, "embeddings"), least=0.9)
+    return groups.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
