@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabprop.llm.common import WORD, in_parts, part_totals, running_sum, word_count
+from tabprop.llm.common import in_parts, part_totals, running_sum, word_count
 
 
 @dataclass(frozen=True)
@@ -59,8 +59,8 @@ def _moment(phases: Column, done: Column) -> Column:
 
 
 def plan_mix(docs: DataFrame, shares: Callable[[list[str | None]], list[Share]] = cyclic_shares,
-             budget: float = 1.5, repeats: int = 2, columns: list[str] | None = None) -> DataFrame:
-    """``columns`` of ``docs`` (all, if not given) plus a struct ``mix``.
+             budget: float = 1.5, repeats: int = 2, columns: list[str] | None = None, name: str = "mix") -> DataFrame:
+    """``columns`` of ``docs`` (all, if not given) plus a struct ``name``.
 
     It has ``size`` (words), ``source_size``, ``target``, ``taken`` (words, repeats
     counted) and ``uses``: for each time the document is used, the ``words`` taken and
@@ -68,6 +68,7 @@ def plan_mix(docs: DataFrame, shares: Callable[[list[str | None]], list[Share]]
     last document may be taken in part. ``budget`` is the mix's size over that of all
     sources; ``shares`` gets the sources in code-point order, null last. The number of
     sources must be small enough for the driver. Documents without words are never used.
+    An empty table gives no rows.
     """
     carried = [F.col(f"`{c}`") for c in (docs.columns if columns is None else columns)]
     sized = docs.select(*carried, F.struct(
@@ -97,17 +98,15 @@ def plan_mix(docs: DataFrame, shares: Callable[[list[str | None]], list[Share]]
     uses = F.filter(F.transform(F.sequence(F.lit(0), F.lit(repeats - 1)), use), lambda u: u.words > 0)
     taken = F.aggregate(F.col("__uses"), F.lit(0).cast("bigint"), lambda sum_, u: sum_ + u.words)
     return laid.withColumn("__uses", uses).select(*carried, F.struct(
-        F.col("__size").alias("size"), "source_size", "target", taken.alias("taken"), F.col("__uses").alias("uses")).alias("mix"))
+        F.col("__size").alias("size"), "source_size", "target", taken.alias("taken"), F.col("__uses").alias("uses")).alias(name))
 
 
 def mixed(docs: DataFrame, **plan) -> DataFrame:
     """``docs`` as the mix uses them, sorted by position in training; takes what ``plan_mix`` takes.
 
-    A document used twice is there twice. One taken in part has its first words.
+    A document used twice is there twice, always whole. The one in which a source meets its
+    target is used if at least half of it is needed, so a source is off by half a document at most.
     """
     names = [F.col(f"`{c}`") for c in docs.columns]
-    used = plan_mix(docs, **plan).select(*names, F.col("mix.size").alias("__size"), F.explode("mix.uses").alias("__use"))
-    some = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(f"({WORD})"), 1), 1, F.col("__use.words").cast("int")), " ")
-    cut = F.when(F.col("__use.words") < F.col("__size"), some).otherwise(F.col("text"))
-    order = used.withColumn("text", cut).orderBy("__use.position", "doc_id")
-    return order.select(*names)
+    used = plan_mix(docs, name="__mix", **plan).select(*names, F.col("__mix.size").alias("__size"), F.explode("__mix.uses").alias("__use"))
+    return used.where(2 * F.col("__use.words") >= F.col("__size")).orderBy("__use.position", "doc_id").select(*names)

@@ -7,9 +7,6 @@ A pair of groups is skipped if its bound is below the worst kth score of the que
 
 from __future__ import annotations
 
-import heapq
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -24,6 +21,7 @@ class Node:
     def __init__(self, points: np.ndarray, at: np.ndarray, centre: np.ndarray | None = None):
         self.centre = points[at].mean(axis=0) if centre is None else centre
         far = np.linalg.norm(points[at] - self.centre, axis=1)
+        self.worst = -np.inf  # of the kth scores of all queries below
         self.at, self.radius, self.length = at, float(far.max()), float(np.linalg.norm(self.centre))
         self.children: list[Node] = []
         if len(at) > LEAF and self.radius > 0:
@@ -48,46 +46,45 @@ class Node:
             return
         self.children = [Node(points, g, points[g].mean(axis=0)) for g in groups if len(g)]
 
-    def leaves(self) -> Iterator[Node]:
-        if not self.children:
-            yield self
-        for child in self.children:
-            yield from child.leaves()
-
 
 def search(queries: np.ndarray, query_ids: np.ndarray, data: np.ndarray, ids: np.ndarray, k: int) -> list[tuple]:
-    """``(query id, id, score)`` of each query's ``k`` best rows; equal scores go to smaller ids."""
-    out = []
-    tree = Node(data, np.arange(len(data)))
-    for group in Node(queries, np.arange(len(queries))).leaves():
-        own, own_ids = queries[group.at], query_ids[group.at]
-        score = np.full((len(own), k), -np.inf)
-        best = np.full((len(own), k), np.iinfo(np.int64).max)
-
-        def bound(node: Node) -> float:
-            return float(group.centre @ node.centre + group.length * node.radius + node.length * group.radius
-                         + group.radius * node.radius)
-
-        heap = [(-bound(tree), 0, tree)]
-        pushed = 1
-        while heap:
-            most, _, node = heapq.heappop(heap)
-            if -most + 1e-6 * (1 + abs(most)) < score[:, -1].min():
-                break
-            for child in node.children:
-                heapq.heappush(heap, (-bound(child), pushed, child))
-                pushed += 1
-            for start in range(0, 0 if node.children else len(node.at), 4096):
+    """``(query id, id, score)`` of each query's ``k`` best rows; equal scores go to smaller ids.
+
+    Both trees are walked together. A query node knows the worst kth score below it, so a pair
+    of nodes that can't beat it is skipped with all pairs of their descendants.
+    """
+    score = np.full((len(queries), k), -np.inf)
+    best = np.full((len(queries), k), np.iinfo(np.int64).max)
+
+    def bound(group: Node, node: Node) -> float:
+        return float(group.centre @ node.centre + group.length * node.radius + node.length * group.radius
+                     + group.radius * node.radius)
+
+    def visit(group: Node, node: Node, most: float) -> None:
+        if most + 1e-6 * (1 + abs(most)) < group.worst:
+            return
+        if group.children and (not node.children or group.radius > node.radius):
+            for child in group.children:
+                visit(child, node, bound(child, node))
+            group.worst = min(child.worst for child in group.children)
+        elif node.children:
+            for limit, at in sorted(((bound(group, child), i) for i, child in enumerate(node.children)), reverse=True):
+                visit(group, node.children[at], limit)
+        else:
+            for start in range(0, len(node.at), 4096):
                 at = node.at[start:start + 4096]
-                found = own @ data[at].T
-                found[own_ids[:, None] == ids[at][None, :]] = -np.inf
-                score = np.concatenate((score, found), axis=1)
-                best = np.concatenate((best, np.broadcast_to(ids[at], found.shape)), axis=1)
-                first = np.lexsort((best, -score), axis=1)[:, :k]
-                score, best = np.take_along_axis(score, first, 1), np.take_along_axis(best, first, 1)
-        rows, places = np.nonzero(score > -np.inf)
-        out += zip(own_ids[rows].tolist(), best[rows, places].tolist(), score[rows, places].astype(np.int64).tolist())
-    return out
+                found = queries[group.at] @ data[at].T
+                found[query_ids[group.at][:, None] == ids[at][None, :]] = -np.inf
+                scores = np.concatenate((score[group.at], found), axis=1)
+                names = np.concatenate((best[group.at], np.broadcast_to(ids[at], found.shape)), axis=1)
+                first = np.lexsort((names, -scores), axis=1)[:, :k]
+                score[group.at], best[group.at] = np.take_along_axis(scores, first, 1), np.take_along_axis(names, first, 1)
+            group.worst = float(score[group.at, -1].min())
+
+    asked, held = Node(queries, np.arange(len(queries))), Node(data, np.arange(len(data)))
+    visit(asked, held, bound(asked, held))
+    rows, places = np.nonzero(score > -np.inf)
+    return list(zip(query_ids[rows].tolist(), best[rows, places].tolist(), score[rows, places].astype(np.int64).tolist()))
 
 
 def top_matches(vectors: DataFrame, every: int = 50, k: int = 5, scale: int = 256,
@@ -98,6 +95,8 @@ def top_matches(vectors: DataFrame, every: int = 50, k: int = 5, scale: int = 25
     rows of other ids. Components are ``floor(scale * x)``, scores their integer inner
     product. Rows without an id, and vectors that are null, empty or hold null or
     non-finite components, take no part; vectors of different lengths aren't compared.
+    Of rows that share an id, only the one with the smallest vector counts. An empty table
+    gives no rows.
     Blocks of queries meet blocks of data, so a task's memory doesn't grow with the table.
     """
     whole = F.transform("embedding", lambda x: F.floor(F.lit(scale) * x.cast("double")).cast("double"))
@@ -111,8 +110,14 @@ def top_matches(vectors: DataFrame, every: int = 50, k: int = 5, scale: int = 25
         "*", F.pmod(F.xxhash64("vec_id"), F.lit(down)).alias("j"), F.explode(F.sequence(F.lit(0), F.lit(across - 1))).alias("i"))
 
     def matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        flat = table["v"].combine_chunks().flatten().to_numpy()
-        return flat.reshape(table.num_rows, -1), table["vec_id"].to_numpy()
+        """Vectors and ids; rows that share an id always meet here, so one of them can be chosen."""
+        ids = table["vec_id"].to_numpy()
+        points = table["v"].combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1)
+        if len(np.unique(ids)) < len(ids):
+            order = np.lexsort((*points.T[::-1], ids))
+            order = order[np.diff(ids[order], prepend=ids[order[0]] - 1) != 0]
+            points, ids = points[order], ids[order]
+        return points, ids
 
     def run(left: pa.Table, right: pa.Table) -> pa.Table:
         rows = []

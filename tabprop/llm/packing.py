@@ -18,6 +18,7 @@ import array
 import base64
 import heapq
 import os
+import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
@@ -26,6 +27,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tabprop.llm.common import in_parts, part_totals, running_sum, stored, texts
 
@@ -33,6 +35,9 @@ END = 0
 SPECIAL = {"<|endoftext|>": 50256}
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# On some million blanks in a row the faster library's stack overflows.
+LONG_BLANK = re.compile(r"\s{100000}")
+
 
 def load_encoding(ranks: bytes) -> tiktoken.Encoding:
     """The byte-level vocabulary; special strings inside texts become their own token."""
@@ -50,16 +55,22 @@ def token_pieces(docs: DataFrame, tokenizer_dir: str, length: int = 2048) -> Dat
     """
     with open(os.path.join(tokenizer_dir, "byte_bpe_50k.tiktoken"), "rb") as file:
         ranks = docs.sparkSession.sparkContext.broadcast(file.read())
+    with open(os.path.join(tokenizer_dir, "byte_bpe_50k.json"), "rb") as file:
+        rules = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = load_encoding(ranks.value)
+
+        def token_ids(text: str) -> list[int]:
+            if LONG_BLANK.search(text):
+                return Tokenizer.from_buffer(rules.value).encode(text, add_special_tokens=False).ids
+            special = any(s in text for s in SPECIAL)
+            return encoding.encode(text, allowed_special="all") if special else encoding.encode_ordinary(text)
+
         for batch in batches:
             rows, places, pieces, size = [], [], [], 0
             for row, text in enumerate(texts(batch.column(1))):
-                text = (text or b"").decode()
-                special = any(s in text for s in SPECIAL)
-                ids = encoding.encode(text, allowed_special="all") if special else encoding.encode_ordinary(text)
-                ids.append(END)
+                ids = token_ids((text or b"").decode()) + [END]
                 data = memoryview(array.array("I", ids)).cast("B")
                 cuts = [0, *range(len(ids) % length or length, len(ids) + 1, length)]
                 for piece, (a, b) in enumerate(zip(cuts, cuts[1:])):

@@ -22,9 +22,12 @@ FUNCTION_WORDS = (
     "le la les des et un une est dans que pour du "
     "el los las de y en por con una del "
     "der die das und den von zu mit ist ein eine auf für").split()
+# Letters of their alphabets; in other languages at least one letter in a hundred is another one.
+ALPHABETS = "a-zßàâäæçèéêëíîïñóôöùúûüÿœ"
 
 POSITION_BITS = 30
-STATS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_function_words", "n_alphanumeric")
+STATS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_function_words", "n_alphanumeric",
+         "n_foreign")
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -67,17 +70,19 @@ def text_stats(text: Column) -> Column:
     """A struct of counts (bigint) over the whole text; null and blank texts have zeros.
 
     ``word_chars``: characters in words; ``n_symbols``: any of ``#*$%&|<>``; ``n_lines``:
-    lines with a word; ``n_dup_lines``: those equal to an earlier one.
+    lines with a word; ``n_dup_lines``: those equal to an earlier one; ``n_foreign``: letters that
+    the languages of ``FUNCTION_WORDS`` don't have.
     """
     trimmed = F.btrim(F.coalesce(text, F.lit("")), F.lit(" \t\n\x0b\f\r"))
     words = F.when(trimmed != "", F.split(trimmed, SEPARATORS)).otherwise(F.array().cast("array<string>"))
     lines = F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: F.btrim(line, F.lit(" \t\x0b\f\r")) != "")
     symbols = F.length(F.regexp_replace(F.coalesce(text, F.lit("")), r"[^#*$%&|<>]+", ""))
-    alphanumeric = F.length(F.regexp_replace(F.coalesce(text, F.lit("")), r"[^\p{L}\p{N}]+", ""))
+    alphanumeric = F.length(F.regexp_replace(F.coalesce(text, F.lit("")), r"[^\p{L}\p{M}\p{N}]+", ""))
+    foreign = F.length(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), rf"[\P{{L}}{ALPHABETS}]+", ""))
     known = F.array(*[F.lit(w) for w in FUNCTION_WORDS])
     return _let(words, lambda w: _let(lines, lambda ln: F.struct(*[c.cast("bigint").alias(name) for name, c in zip(STATS, (
         F.size(w), F.length(F.array_join(w, "")), symbols, F.size(ln), F.size(ln) - F.size(F.array_distinct(ln)),
-        _repeat_words(w), F.size(F.array_intersect(known, w)), alphanumeric))])))
+        _repeat_words(w), F.size(F.array_intersect(known, w)), alphanumeric, foreign))])))
 
 
 def _vote(share: Column, good: float, bad: float) -> Column:
@@ -94,7 +99,7 @@ def votes(s: Column) -> dict[str, Column]:
         "symbols": _vote(s.n_symbols / words, 0.02, 0.1),
         "repeated_lines": _vote(s.n_dup_lines / lines, 0.3, 0.6),
         "repeated_words": _vote(s.n_repeat_words / words, 0.15, 0.4),
-        "function_words": F.when(s.n_function_words >= 2, 1).otherwise(-1),
+        "function_words": F.when(s.n_function_words >= 2, 1).when(100 * s.n_foreign >= s.n_alphanumeric, 0).otherwise(-1),
         "alphanumeric": _vote(1 - s.n_alphanumeric / F.greatest(s.word_chars, F.lit(1)), 0.1, 0.13),
     }
 
@@ -146,7 +151,8 @@ def with_quality(docs: DataFrame, columns: list[str] | None = None, name: str =
     of being good, fitted to the rows that pass the base rules. The texts are read
     once: the counts are stored beside the columns. Only the numbers of rows by vote pattern, at most three to the number
     of rules, reach the driver. Rows are judged one by one, so null ids and
-    repeated rows stay as they are; a null text counts as one without words.
+    repeated rows stay as they are; a null text counts as one without words. An empty
+    table gives no rows.
     """
     carried = [F.col(f"`{c}`") for c in (docs.columns if columns is None else columns)]
     seen = stored(docs.select(*carried, text_stats(F.col("text")).alias(name)), "text-stats")

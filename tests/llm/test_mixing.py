@@ -56,6 +56,17 @@ def test_reruns_agree_and_empty_tables_pass(spark):
     docs = documents(spark, sample())
     runs = [sorted(map(str, plan_mix(d, columns=["doc_id"]).collect())) for d in (docs.repartition(3), docs.coalesce(1))]
     assert runs[0] == runs[1]
-    total = sum(len(r.text.split()) for r in mixed(docs).collect())
-    assert abs(total - 1.5 * sum(len((t or "").split()) for _, t, _ in sample())) < 10
     assert mixed(documents(spark, [])).count() == 0
+
+
+def test_mixed_documents_stay_whole(spark):
+    rows = sample() + [(400, "one huge\n document " * 3000, "huge"), (401, "a\nb " * 40, "huge")]
+    docs = documents(spark, rows).withColumnRenamed("lang", "mix")
+    before = {(r.doc_id, r.text, r.source, r.n_chars) for r in docs.collect()}
+    out = mixed(docs).collect()
+    assert {(r.doc_id, r.text, r.source, r.n_chars) for r in out} <= before
+    aims = {r.source: r.mix.target for r in plan_mix(documents(spark, rows)).select("source", "mix").collect()}
+    for source, aim in aims.items():
+        taken = [len(r.text.split()) for r in out if r.source == source]
+        longest = max(len((t or "").split()) for _, t, s in rows if s == source)
+        assert abs(sum(taken) - aim) <= longest / 2 + 1, source

@@ -43,6 +43,7 @@ def test_round_trip_to_the_tokenizer_ids(spark):
     folder = os.environ["TOKENIZER_DIR"]
     rng = random.Random(2)
     texts = [None, "", " ", "a<|endoftext|>b", "x " * 9000, "née \x85 \xa0　 it's  \n\n 'll 12a"]
+    texts += [" " * 2_000_000, "a <|endoftext|>" + "\n \u00a0" * 700_000 + "b"]
     texts += [prose(rng, rng.randrange(1, 900)) for _ in range(60)] + ["same text"] * 20
     docs = documents(spark, list(enumerate(texts))).withColumnRenamed("lang", "length").repartition(4)
     rows = packed_sequences(docs, folder).collect()

@@ -52,3 +52,16 @@ def test_fit_trusts_rules_that_agree():
     score = {p: prior + sum(w[v < 0] for v, w in zip(p, weights)) for p in counts}
     assert score[(-1, -1, 1)] < 0 < score[(1, 1, -1)] < score[(1, 1, 1)]
     assert fit_votes({})[0] > 0
+
+
+def test_other_languages_stay(spark):
+    rng = random.Random(5)
+    # Invented sentences of common words; none of these languages has its function words listed.
+    words = {"hi": "और यह एक घर के पास बड़ा पेड़ है जहाँ बच्चे हर दिन खेलते थे किताब पानी रास्ता समय लोग सुबह शहर नदी",
+             "ru": "это дом где дети каждый день играли возле реки книга вода время люди утром город дорога лес стол окно",
+             "pl": "dzieci każdego dnia bawiły się obok rzeki książka woda czas ludzie rano miasto droga las stół okno źródło"}
+    english = "the house of children and a river where people walk to town every day with books in their hands".split()
+    rows = [(i, " ".join(rng.choice(words[lang].split()) for _ in range(150))) for i, lang in enumerate(list(words) * 3)]
+    rows += [(100 + i, " ".join(rng.choice(english) for _ in range(150))) for i in range(60)]
+    found = with_quality(documents(spark, rows)).where(kept(F.col("quality")))
+    assert {r.doc_id for r in found.collect()} >= set(range(9))
