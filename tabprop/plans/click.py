@@ -4,10 +4,11 @@ History is the labelled send table with repeated send ids counted once; the
 rows to score are the pending sends, likewise de-duplicated. A campaign's
 attributes are the least value among its (possibly repeated) campaign rows.
 
-Scale notes: per-user statistics grow with the data and are joined by
-``user_id`` with a sort-merge join, which adaptive execution splits when one
-shared inbox holds a large share of rows. Per-campaign and per-type tables are
-small; the planner broadcasts them when their measured size allows.
+Scale notes: per-user statistics grow with the data and are stored before rows
+are joined to them by ``user_id``. Adaptive execution can then split the rows of one
+shared inbox among tasks; it can't where the other side is an aggregate of the same
+plan. Per-campaign and per-type tables are small; the planner broadcasts them when
+their measured size allows.
 """
 
 from __future__ import annotations
@@ -74,13 +75,13 @@ def campaign_profile(campaigns: DataFrame) -> DataFrame:
 def pair_stats(history: DataFrame) -> DataFrame:
     """Per (user, campaign): sends, clicks, opens and rows with a known open flag.
 
-    User and type statistics are both sums over this table, so the history is
-    scanned and shuffled once for both; the pair key also spreads a very
+    User and type statistics are both sums over this table, so it is stored and the
+    history is scanned and shuffled once for both; the pair key also spreads a very
     active user over many campaigns.
     """
-    return history.groupBy("user_id", "campaign_id").agg(
+    return materialise(history.groupBy("user_id", "campaign_id").agg(
         F.count(F.lit(1)).alias("p_sends"), F.sum("is_click").alias("p_clicks"),
-        F.count_if(F.col("is_open") == 1).alias("p_opens"), F.count("is_open").alias("p_known"))
+        F.count_if(F.col("is_open") == 1).alias("p_opens"), F.count("is_open").alias("p_known")))
 
 
 def _sum_stats(pairs: DataFrame, key: str, prefix: str) -> DataFrame:
@@ -89,8 +90,8 @@ def _sum_stats(pairs: DataFrame, key: str, prefix: str) -> DataFrame:
 
 
 def user_stats(history: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
-    """Per user: sends, clicks, opens and rows with a known open flag."""
-    return _sum_stats(pairs if pairs is not None else pair_stats(history), "user_id", "u")
+    """Per user: sends, clicks, opens and rows with a known open flag; stored, so that joins can be split."""
+    return materialise(_sum_stats(pairs if pairs is not None else pair_stats(history), "user_id", "u"))
 
 
 def type_stats(history: DataFrame, profile: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
@@ -352,7 +353,7 @@ def user_campaign_click_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def pending_user_history_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each pending email's recipient has send history."""
     d = ClickData.load(spark, data_dir)
-    counts = d.history.groupBy("user_id").agg(F.count(F.lit(1)).alias("history_sends"))
+    counts = materialise(d.history.groupBy("user_id").agg(F.count(F.lit(1)).alias("history_sends")))
     out = d.pending.select("id", "user_id").join(counts, "user_id", "left")
     n = F.coalesce(F.col("history_sends"), F.lit(0)).cast("bigint")
     return out.select("id", "user_id", (n > 0).alias("known_user"), n.alias("history_sends"))

@@ -60,12 +60,12 @@ def email_text_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     clicked = materialise(d.history.where((F.col("is_click") == 1) & F.col("user_id").isNotNull())
                           .groupBy("user_id", "campaign_id").agg(F.count(F.lit(1)).alias("n")))
     profile = materialise(clicked.join(words, "campaign_id").groupBy("user_id", "word").agg(F.sum("n").alias("n")))
-    users = clicked.groupBy("user_id").agg(F.sum("n").alias("clicked_sends")).join(
-        profile.groupBy("user_id").agg(F.sum(F.col("n").cast("double") * F.col("n")).alias("length")), "user_id", "left")
+    users = materialise(clicked.groupBy("user_id").agg(F.sum("n").alias("clicked_sends")).join(
+        profile.groupBy("user_id").agg(F.sum(F.col("n").cast("double") * F.col("n")).alias("length")), "user_id", "left"))
 
     pending = d.pending.select("id", "user_id", "campaign_id")
-    shared = (pending.select("user_id", "campaign_id").distinct().join(words, "campaign_id")
-              .join(profile, ["user_id", "word"]).groupBy("user_id", "campaign_id").agg(F.sum("n").alias("shared")))
+    shared = materialise(pending.select("user_id", "campaign_id").distinct().join(words, "campaign_id")
+                         .join(profile, ["user_id", "word"]).groupBy("user_id", "campaign_id").agg(F.sum("n").alias("shared")))
     sizes = words.groupBy("campaign_id").agg(F.count(F.lit(1)).alias("size"))
     cosine = F.coalesce("shared", F.lit(0)) / (F.sqrt("length") * F.sqrt("size"))
     return (pending.join(sizes, "campaign_id", "left").join(users, "user_id", "left")
