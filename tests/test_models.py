@@ -91,6 +91,21 @@ def test_loan_job_beats_credit_rule(spark, sf001, scratch_dir):
     assert scores.where((F.col("probability") >= 0.5) != (F.col("loan_status") == "Y")).count() == 0
 
 
+def test_loan_search_tunes_both_families(spark, sf001, scratch_dir):
+    out = scratch_dir + "/loan-search"
+    trials = loan_models.loan_model_search(spark, sf001, out).collect()
+    assert {(t.family, t.trial) for t in trials} == {(f, i) for f in ("forest", "linear") for i in range(1, 16)}
+    assert len({(t.family, t.params) for t in trials}) == 30
+    best = min(trials, key=lambda t: (-t.mean_cv_accuracy, t.family, t.trial))
+    assert [t for t in trials if t.best] == [best]
+    assert best.mean_cv_accuracy >= loan.credit_rule_accuracy(spark, sf001).first()["accuracy"] - 0.02
+    written = spark.read.option("header", True).csv(f"{out}/csv/attempt-*")
+    new = spark.read.parquet(f"{sf001}/new_loan_apps.parquet").select("loan_id").distinct()
+    assert written.columns == ["loan_id", "loan_status"] and written.count() == new.count() == written.join(new, "loan_id").count()
+    assert {r.loan_status for r in written.distinct().collect()} <= {"Y", "N"}
+    assert loan_models.loan_model_search(spark, sf001, out).collect() == trials
+
+
 def test_auc_does_not_depend_on_partitioning(spark, sf001):
     p = spark.read.parquet(f"{sf001}/patients.parquet").dropDuplicates(["id"]).where(F.col("age").isNotNull())
     a = roc_auc(p, "stroke", "age").first()["auc"]
