@@ -13,14 +13,17 @@ their measured size allows.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabprop.functions.columns import contains_any, hour_band, hours_between, iso_weekday, send_hour, send_time
 from tabprop.operators.frames import dedupe, distinct_rows, enrich, stack_splits
+from tabprop.operators.growing import growing_sums
 from tabprop.operators.metrics import roc_auc
 from tabprop.operators.profile import compare_rates, first_groups, unpivot_text
-from tabprop.session import materialise
+from tabprop.session import checkpoint_root, materialise
 from tabprop.sources.tables import read_table
 
 ATTRIBUTES = ["communication_type", "total_links", "no_of_internal_links", "no_of_images", "no_of_sections"]
@@ -30,7 +33,8 @@ HACK_WORDS = ["Hack", "hack"]
 class ClickData:
     """The three click tables, read lazily with declared schemas."""
 
-    def __init__(self, campaigns: DataFrame, sends: DataFrame, pending: DataFrame):
+    def __init__(self, campaigns: DataFrame, sends: DataFrame, pending: DataFrame, folder: str):
+        self.folder = folder
         self.campaigns = campaigns
         self.sends = sends
         self.pending_raw = pending
@@ -38,7 +42,8 @@ class ClickData:
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str) -> "ClickData":
         return cls(read_table(spark, data_dir, "campaigns"), read_table(spark, data_dir, "email_sends"),
-                   read_table(spark, data_dir, "pending_sends"))
+                   read_table(spark, data_dir, "pending_sends"),
+                   f"{checkpoint_root(spark)}/tabprop-jobs/click_pairs/{hashlib.sha256(data_dir.encode()).hexdigest()[:16]}")
 
     def every_input(self) -> DataFrame:
         """One column over all three tables, to tell whether any of their files changed."""
@@ -49,6 +54,11 @@ class ClickData:
     def history(self) -> DataFrame:
         return dedupe(self.sends, "id")
 
+    @property
+    def pairs(self) -> DataFrame:
+        """``pair_stats`` of the whole history, kept from one query to the next: only new files are read."""
+        return growing_sums(self.sends, ["user_id", "campaign_id"], PAIR_SUMS, self.folder, "id")
+
     @property
     def pending(self) -> DataFrame:
         return dedupe(self.pending_raw, "id")
@@ -72,6 +82,9 @@ def campaign_profile(campaigns: DataFrame) -> DataFrame:
         F.bool_or(contains_any("subject", HACK_WORDS)).alias("has_hackathon"))
 
 
+PAIR_SUMS = {"p_sends": "count(1)", "p_clicks": "sum(is_click)", "p_opens": "count_if(is_open = 1)", "p_known": "count(is_open)"}
+
+
 def pair_stats(history: DataFrame) -> DataFrame:
     """Per (user, campaign): sends, clicks, opens and rows with a known open flag.
 
@@ -79,9 +92,7 @@ def pair_stats(history: DataFrame) -> DataFrame:
     history is scanned and shuffled once for both; the pair key also spreads a very
     active user over many campaigns.
     """
-    return materialise(history.groupBy("user_id", "campaign_id").agg(
-        F.count(F.lit(1)).alias("p_sends"), F.sum("is_click").alias("p_clicks"),
-        F.count_if(F.col("is_open") == 1).alias("p_opens"), F.count("is_open").alias("p_known")))
+    return materialise(history.groupBy("user_id", "campaign_id").agg(*[F.expr(v).alias(name) for name, v in PAIR_SUMS.items()]))
 
 
 def _sum_stats(pairs: DataFrame, key: str, prefix: str) -> DataFrame:
@@ -184,7 +195,7 @@ def bayes_campaign_factor(history: DataFrame, pending: DataFrame, profile: DataF
             .select("campaign_id", F.when(F.col("__missing") == 0, F.col("__prod") / F.col("share")).alias("nb_factor")))
 
 
-def first_level_scores(history: DataFrame, pending: DataFrame, profile: DataFrame) -> DataFrame:
+def first_level_scores(history: DataFrame, pending: DataFrame, profile: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
     """``op``, ``cp`` and ``nb`` for every history and pending row (split column).
 
     History rows' rates include their own label, as when the stackers were
@@ -192,7 +203,7 @@ def first_level_scores(history: DataFrame, pending: DataFrame, profile: DataFram
     """
     rows = all_rows(history.select("id", "user_id", "campaign_id", "is_click"),
                     pending.select("id", "user_id", "campaign_id"))
-    pairs = pair_stats(history)
+    pairs = pairs if pairs is not None else pair_stats(history)
     rated = with_rates(rows, history, profile, pairs)
     factor = bayes_campaign_factor(history, pending, profile, pairs)
     return (rated.join(factor, "campaign_id", "left")
@@ -212,19 +223,19 @@ def send_features(rows: DataFrame, profile: DataFrame) -> DataFrame:
 def click_user_rate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """cp per pending email: user click rate, else type click rate, else 0."""
     d = ClickData.load(spark, data_dir)
-    return with_rates(d.pending.select("id", "user_id", "campaign_id"), d.history, d.profile).select("id", "cp")
+    return with_rates(d.pending.select("id", "user_id", "campaign_id"), d.history, d.profile, d.pairs).select("id", "cp")
 
 
 def click_open_rate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """op per pending email: user open rate, else type open rate, else 0."""
     d = ClickData.load(spark, data_dir)
-    return with_rates(d.pending.select("id", "user_id", "campaign_id"), d.history, d.profile).select("id", "op")
+    return with_rates(d.pending.select("id", "user_id", "campaign_id"), d.history, d.profile, d.pairs).select("id", "op")
 
 
 def click_bayes_attribute_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """nb per pending email: cp times the campaign's attribute likelihoods over its send share."""
     d = ClickData.load(spark, data_dir)
-    scores = first_level_scores(d.history, d.pending, d.profile)
+    scores = first_level_scores(d.history, d.pending, d.profile, d.pairs)
     return scores.where(F.col("split") == "pending").select("id", F.col("nb").cast("double"))
 
 
@@ -234,7 +245,7 @@ def click_bayes_item_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     d = ClickData.load(spark, data_dir)
     h, p = d.history, d.pending
     rows = all_rows(h.select("id", "user_id", "campaign_id"), p.select("id", "user_id", "campaign_id"))
-    pairs = pair_stats(h)
+    pairs = d.pairs
     rated = with_rates(rows, h, d.profile, pairs)
     pair = pairs.select("user_id", "campaign_id", (F.col("p_clicks") / F.col("p_sends")).alias("__pair"))
     per_campaign = campaign_stats(pairs)
@@ -253,7 +264,7 @@ def leave_one_out_user_click_rates(spark: SparkSession, data_dir: str) -> DataFr
     d = ClickData.load(spark, data_dir)
     h = d.history
     typed = h.join(d.profile.select("campaign_id", "communication_type"), "campaign_id", "left")
-    pairs = pair_stats(h)
+    pairs = d.pairs
     j = typed.join(user_stats(h, pairs), "user_id", "left").join(type_stats(h, d.profile, pairs),
                                                                   "communication_type", "left")
     own_open = F.coalesce(F.col("is_open"), F.lit(0))
@@ -274,7 +285,7 @@ def click_user_rate_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact ROC AUC of the in-sample user click rate over history rows."""
     d = ClickData.load(spark, data_dir)
     h = d.history
-    scored = h.join(user_stats(h).select("user_id", (F.col("u_clicks") / F.col("u_sends")).alias("score")),
+    scored = h.join(user_stats(h, d.pairs).select("user_id", (F.col("u_clicks") / F.col("u_sends")).alias("score")),
                     "user_id", "left")
     return roc_auc(scored, "is_click", "score").select("rows", "positives", "auc")
 
@@ -333,27 +344,26 @@ def campaign_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 def campaign_send_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign's share of all history and pending sends."""
     d = ClickData.load(spark, data_dir)
-    return campaign_share(d.history, d.pending)
+    return campaign_share(d.history, d.pending, d.pairs)
 
 
 def click_attribute_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of clicked history rows with each value of the campaign id and five attributes."""
     d = ClickData.load(spark, data_dir)
-    return attribute_likelihoods(d.history, d.profile, ["campaign_id", *ATTRIBUTES])
+    return attribute_likelihoods(d.history, d.profile, ["campaign_id", *ATTRIBUTES], d.pairs)
 
 
 def user_campaign_click_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long user-by-campaign table of sends, clicks and click rate (present pairs only)."""
-    h = ClickData.load(spark, data_dir).history
-    return h.groupBy("user_id", "campaign_id").agg(
-        F.count(F.lit(1)).alias("sends"), F.count_if(F.col("is_click") == 1).cast("bigint").alias("clicks")
+    return ClickData.load(spark, data_dir).pairs.select(
+        "user_id", "campaign_id", F.col("p_sends").alias("sends"), F.coalesce("p_clicks", F.lit(0)).cast("bigint").alias("clicks")
     ).withColumn("click_rate", (F.col("clicks") / F.col("sends")).cast("double"))
 
 
 def pending_user_history_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each pending email's recipient has send history."""
     d = ClickData.load(spark, data_dir)
-    counts = materialise(d.history.groupBy("user_id").agg(F.count(F.lit(1)).alias("history_sends")))
+    counts = materialise(d.pairs.groupBy("user_id").agg(F.sum("p_sends").alias("history_sends")))
     out = d.pending.select("id", "user_id").join(counts, "user_id", "left")
     n = F.coalesce(F.col("history_sends"), F.lit(0)).cast("bigint")
     return out.select("id", "user_id", (n > 0).alias("known_user"), n.alias("history_sends"))

@@ -24,7 +24,7 @@ MISSING = "NA"
 
 def ffm_rows(d: ClickData) -> DataFrame:
     """Every history and pending row with its nine field values as text ('NA' for null)."""
-    rated = with_rates(d.sent("user_id", "campaign_id", "send_date", "is_click"), d.history, d.profile).drop("communication_type")
+    rated = with_rates(d.sent("user_id", "campaign_id", "send_date", "is_click"), d.history, d.profile, d.pairs).drop("communication_type")
     feats = send_features(rated, d.profile).join(d.profile.select("campaign_id", *ATTRIBUTES), "campaign_id", "left")
     # The bin ranges, the dictionary and the lines all read these rows: write them
     # once to the shared checkpoint folder instead of recomputing them per use.

@@ -29,9 +29,9 @@ BLEND = {"lr1": 0.4, "lr2": 0.4, "lr3": 0.1, "nb": 0.1}
 CLASS_WEIGHTS = {0: 1.0, 1: 100.0}
 
 
-def score_table(history: DataFrame, pending: DataFrame, campaigns: DataFrame) -> DataFrame:
+def score_table(history: DataFrame, pending: DataFrame, campaigns: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
     """First-level scores for every row; a missing Bayes score counts as 0."""
-    scores = first_level_scores(history, pending, campaign_profile(campaigns))
+    scores = first_level_scores(history, pending, campaign_profile(campaigns), pairs)
     scores = scores.withColumns({"nb": F.coalesce(F.col("nb"), F.lit(0.0)),
                                  "__w": class_weight_column("is_click", CLASS_WEIGHTS)})
     return materialise(scores)
@@ -56,16 +56,16 @@ def apply_stackers(models: dict, rows: DataFrame) -> DataFrame:
     return scored
 
 
-def stacked_probabilities(history: DataFrame, pending: DataFrame, campaigns: DataFrame) -> DataFrame:
+def stacked_probabilities(history: DataFrame, pending: DataFrame, campaigns: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
     """``lr1``, ``lr2``, ``lr3`` and ``nb`` for every pending row."""
-    table = score_table(history, pending, campaigns)
+    table = score_table(history, pending, campaigns, pairs)
     rows = table.where(F.col("split") == "pending").select("id", "op", "cp", "nb")
     return apply_stackers(fit_stackers(table), rows)
 
 
-def propensity(history: DataFrame, pending: DataFrame, campaigns: DataFrame) -> DataFrame:
+def propensity(history: DataFrame, pending: DataFrame, campaigns: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
     """Blended click propensity per pending row (not clipped to [0, 1])."""
-    probs = stacked_probabilities(history, pending, campaigns)
+    probs = stacked_probabilities(history, pending, campaigns, pairs)
     return blend_weighted(probs, BLEND, "is_click").select("id", "is_click")
 
 
@@ -73,7 +73,7 @@ def propensity(history: DataFrame, pending: DataFrame, campaigns: DataFrame) ->
 
 def click_stacked_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     d = ClickData.load(spark, data_dir)
-    return stacked_probabilities(d.history, d.pending, d.campaigns).select("id", "lr1", "lr2", "lr3")
+    return stacked_probabilities(d.history, d.pending, d.campaigns, d.pairs).select("id", "lr1", "lr2", "lr3")
 
 
 def click_propensity_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -82,7 +82,7 @@ def click_propensity_job(spark: SparkSession, data_dir: str, out_dir: str | None
     root = (out_dir or f"{checkpoint_root(spark)}/tabprop-jobs/click_propensity").rstrip("/")
     fp = input_fingerprint(d.every_input(), "click_propensity")
     if committed_attempt(spark, root, fp) is None:
-        write_scores(propensity(d.history, d.pending, d.campaigns), "id", "is_click", root, fp)
+        write_scores(propensity(d.history, d.pending, d.campaigns, d.pairs), "id", "is_click", root, fp)
     return read_committed(spark, root, "id string, is_click double", {"header": "true"}, fp)
 
 
