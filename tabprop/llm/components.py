@@ -37,6 +37,8 @@ def components(edges: DataFrame) -> DataFrame:
             later = moved.select(F.col("node").alias("root"), F.col("root").alias("next"))
             placed = stored(placed.join(later, "root", "left").select(
                 "node", F.coalesce("next", "root").alias("root")), "placed")
+    else:
+        raise RuntimeError("links are left after 200 rounds")
     if placed is None:
         return left.select(F.col("a").alias("node"), F.col("b").alias("root"))
     return placed

@@ -168,7 +168,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_distance: int = 4) ->
     rooted = stored(classes.join(roots, classes.fp == roots.node, "left")
                     .select("fp", "first", F.coalesce("root", "fp").alias("root")), "classes")
     named = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    by_class = rooted.select("fp", "root").join(named, "root").select("fp", "component_id")
+    # Stored, so that Spark can split the documents of a very common fingerprint among tasks.
+    by_class = stored(rooted.select("fp", "root").join(named, "root").select("fp", "component_id"), "named")
     return found.join(by_class, "fp").select("doc_id", "fp", "component_id")
 
 
