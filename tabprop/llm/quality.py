@@ -71,7 +71,7 @@ def text_stats(text: Column) -> Column:
 
     ``word_chars``: characters in words; ``n_symbols``: any of ``#*$%&|<>``; ``n_lines``:
     lines with a word; ``n_dup_lines``: those equal to an earlier one; ``n_foreign``: letters that
-    the languages of ``FUNCTION_WORDS`` don't have.
+    the languages of ``FUNCTION_WORDS`` don't have, counted in texts with fewer than two such words.
     """
     trimmed = F.btrim(F.coalesce(text, F.lit("")), F.lit(" \t\n\x0b\f\r"))
     words = F.when(trimmed != "", F.split(trimmed, SEPARATORS)).otherwise(F.array().cast("array<string>"))
@@ -80,9 +80,10 @@ def text_stats(text: Column) -> Column:
     alphanumeric = F.length(F.regexp_replace(F.coalesce(text, F.lit("")), r"[^\p{L}\p{M}\p{N}]+", ""))
     foreign = F.length(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), rf"[\P{{L}}{ALPHABETS}]+", ""))
     known = F.array(*[F.lit(w) for w in FUNCTION_WORDS])
-    return _let(words, lambda w: _let(lines, lambda ln: F.struct(*[c.cast("bigint").alias(name) for name, c in zip(STATS, (
-        F.size(w), F.length(F.array_join(w, "")), symbols, F.size(ln), F.size(ln) - F.size(F.array_distinct(ln)),
-        _repeat_words(w), F.size(F.array_intersect(known, w)), alphanumeric, foreign))])))
+    return _let(words, lambda w: _let(lines, lambda ln: _let(F.size(F.array_intersect(known, w)), lambda common: F.struct(*[
+        c.cast("bigint").alias(name) for name, c in zip(STATS, (
+            F.size(w), F.length(F.array_join(w, "")), symbols, F.size(ln), F.size(ln) - F.size(F.array_distinct(ln)),
+            _repeat_words(w), common, alphanumeric, F.when(common < 2, foreign).otherwise(0)))]))))
 
 
 def _vote(share: Column, good: float, bad: float) -> Column:
