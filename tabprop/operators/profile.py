@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+from numpy.polynomial.hermite_e import herme2poly
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +18,9 @@ from tabprop.functions.columns import value_text
 from tabprop.operators.quantiles import exact_quantiles
 from tabprop.session import materialise
 
+# Power sums that stand for the values of one stretch of a density curve.
+KERNEL_TERMS = 16
+
 
 def _dtype(df: DataFrame, col: str) -> str:
     return dict(df.dtypes)[col]
@@ -119,14 +123,18 @@ def incomplete_rows(df: DataFrame, table_name: str) -> DataFrame:
 
 def pairwise_crosstab(df: DataFrame, cols: Sequence[str], count_name: str = "count") -> DataFrame:
     """Counts for every ordered pair of different columns and every pair of their
-    non-null values, zero cells included; values as text."""
-    texts = {c: value_text(c, _dtype(df, c)) for c in cols}
-    pairs = [F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), texts[a].alias("va"), texts[b].alias("vb"))
+    non-null values, zero cells included; values as text.
+
+    Rows are counted once by their values in all columns; only these combinations
+    are copied for each pair of columns.
+    """
+    whole = materialise(df.groupBy(*[value_text(c, _dtype(df, c)).alias(c) for c in cols]).agg(F.count(F.lit(1)).alias("__n")))
+    pairs = [F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(a).alias("va"), F.col(b).alias("vb"))
              for a in cols for b in cols if a != b]
-    long = df.select(F.explode(F.array(*pairs)).alias("p")).select("p.*")
+    long = whole.select("__n", F.explode(F.array(*pairs)).alias("p")).select("__n", "p.*")
     counts = (long.where(F.col("va").isNotNull() & F.col("vb").isNotNull())
-              .groupBy("a", "b", "va", "vb").agg(F.count(F.lit(1)).alias(count_name)))
-    levels = (unpivot_text(df, cols, name="col", value="v").where(F.col("v").isNotNull()).distinct())
+              .groupBy("a", "b", "va", "vb").agg(F.sum("__n").alias(count_name)))
+    levels = (unpivot_text(whole, cols, name="col", value="v").where(F.col("v").isNotNull()).distinct())
     grid = (levels.select(F.col("col").alias("a"), F.col("v").alias("va"))
             .join(levels.select(F.col("col").alias("b"), F.col("v").alias("vb")), F.col("a") != F.col("b")))
     return (grid.join(counts, ["a", "b", "va", "vb"], "left")
@@ -204,8 +212,11 @@ def density_curve(df: DataFrame, col: str, by: Sequence[str] = (), points: int =
     """Gaussian kernel density on an even grid of ``points`` over each group's range.
 
     The default bandwidth is Scott's ``s * n^(-1/5)`` with the sample standard
-    deviation. Values are counted once per distinct value before the grid is
-    applied, and groups with fewer than two values or no spread give no rows.
+    deviation. Groups with fewer than two values or no spread give no rows.
+
+    Values are summed up in stretches half a bandwidth wide before the grid is applied: around a
+    stretch's middle, the kernel is a series in the distances to it, so that a few of their
+    power sums replace the values. What the series leaves out is below 1e-15 of a kernel's peak.
     """
     by = list(by)
     vals = df.where(F.col(col).isNotNull()).select(*by, F.col(col).cast("double").alias("__x"))
@@ -213,14 +224,24 @@ def density_curve(df: DataFrame, col: str, by: Sequence[str] = (), points: int =
                                    F.count(F.lit(1)).alias("__n"), F.stddev_samp("__x").alias("__s"))
              .where((F.col("__n") >= 2) & (F.col("__s") > 0)))
     h = F.lit(float(bandwidth)) if bandwidth else F.col("__s") * F.pow(F.col("__n").cast("double"), F.lit(-0.2))
-    stats = stats.withColumn("__h", h)
+    # Stored, so that Spark knows its size and needn't shuffle all values by group.
+    stats = materialise(stats.withColumn("__h", h))
     grid = stats.select(*by, "__n", "__h", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("k"),
                         "__min", "__max").withColumn(
         "x", F.col("__min") + F.col("k") * (F.col("__max") - F.col("__min")) / F.lit(points - 1))
-    distinct = vals.groupBy(*by, "__x").agg(F.count(F.lit(1)).alias("__c"))
-    pairs = distinct.join(grid, by, "inner") if by else distinct.crossJoin(grid)
-    z = (F.col("x") - F.col("__x")) / F.col("__h")
-    kern = F.col("__c") * F.exp(F.lit(-0.5) * z * z)
+    placed = vals.join(stats, by, "inner") if by else vals.crossJoin(stats)
+    stretch = F.floor((F.col("__x") - F.col("__min")) / (F.col("__h") / 2))
+    middle = F.col("__min") + (F.col("__stretch") + 0.5) * F.col("__h") / 2
+    apart = placed.withColumn("__stretch", stretch).select(*by, "__stretch", ((F.col("__x") - middle) / F.col("__h")).alias("__d"))
+    sums = apart.groupBy(*by, "__stretch").agg(*[
+        F.sum(F.pow("__d", F.lit(float(i))) / math.factorial(i)).alias(f"__m{i}") for i in range(KERNEL_TERMS)])
+    pairs = sums.join(grid, by, "inner") if by else sums.crossJoin(grid)
+    pairs = pairs.withColumn("__t", (F.col("x") - middle) / F.col("__h"))
+    series = F.lit(0.0)
+    for power in reversed(range(KERNEL_TERMS)):  # the Hermite polynomials, sorted by powers of the distance
+        weights = [(i, herme2poly([0] * i + [1])[power]) for i in range(power, KERNEL_TERMS)]
+        series = series * F.col("__t") + sum((F.col(f"__m{i}") * float(w) for i, w in weights if w), F.lit(0.0))
+    kern = F.when(F.abs("__t") < 40, F.exp(F.lit(-0.5) * F.col("__t") * F.col("__t")) * series).otherwise(0.0)
     norm = F.col("__n") * F.col("__h") * F.lit(math.sqrt(2 * math.pi))
     return (pairs.groupBy(*by, "k", "x", "__n", "__h").agg(F.sum(kern).alias("__sum"))
             .select(*by, F.col("k").cast("int").alias("k"), F.col("x").cast("double").alias("x"),

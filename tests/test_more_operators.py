@@ -1,12 +1,15 @@
 """More hand-worked operator cases on made-up rows, and CSV round trips."""
 
+import math
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from tabprop.functions.columns import interact, powers
 from tabprop.operators.frames import lookup_composite
 from tabprop.operators.metrics import pick_best
-from tabprop.operators.profile import conditional_share, rate_matrix, value_share_with_base
+from tabprop.operators.profile import conditional_share, density_curve, pairwise_crosstab, rate_matrix, value_share_with_base
 from tabprop.operators.target import target_encode
 from tabprop.sources.sinks import read_committed, write_scores
 from tabprop.sources.tables import EMAIL_SENDS, read_csv
@@ -77,3 +80,23 @@ def test_csv_round_trip_keeps_quotes_newlines_and_missing_tokens(spark, tmp_path
     write_scores(scores, "id", "is_click", out)
     back = read_committed(spark, out, "id string, is_click double", {"header": "true"})
     assert sorted(map(tuple, back.collect())) == [("S1", 0.25), ("S2", 1.5)]
+
+
+def test_density_equals_the_direct_sum(spark):
+    rng = random.Random(9)
+    values = {"a": [rng.gauss(0, 1) for _ in range(700)] + [60.0], "b": [float(rng.randrange(5)) for _ in range(90)], "c": [1.0, 1.0]}
+    rows = [(g, v) for g, found in values.items() for v in found] + [("a", None)]
+    got = density_curve(spark.createDataFrame(rows, "g string, v double"), "v", ["g"]).collect()
+    assert len(got) == 200 and {r.g for r in got} == {"a", "b"}
+    for r in got:
+        own = values[r.g]
+        mean = sum(own) / len(own)
+        h = math.sqrt(sum((v - mean) ** 2 for v in own) / (len(own) - 1)) * len(own) ** -0.2
+        direct = sum(math.exp(-((r.x - v) / h) ** 2 / 2) for v in own) / (len(own) * h * math.sqrt(2 * math.pi))
+        assert r.density == pytest.approx(direct, rel=1e-9, abs=1e-13)
+
+
+def test_crosstab_of_pairs(spark):
+    df = spark.createDataFrame([("x", 1, None), ("x", 1, "p"), ("y", None, "p")], "a string, b int, c string")
+    got = {tuple(r) for r in pairwise_crosstab(df, ["a", "b", "c"]).collect() if r.col_a < r.col_b}
+    assert got == {("a", "b", "x", "1", 2), ("a", "b", "y", "1", 0), ("a", "c", "x", "p", 1), ("a", "c", "y", "p", 1), ("b", "c", "1", "p", 1)}
