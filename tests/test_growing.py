@@ -44,7 +44,7 @@ def test_no_files_and_no_rows(spark, tmp_path):
     assert growing_sums(rows, ["user"], SUMS, str(tmp_path / "state"), "id").count() == 0
 
 
-def test_joins_leave_the_kept_sums_where_they_are(spark, tmp_path):
+def test_joins_leave_the_kept_sums_where_they_are(spark, tmp_path, capsys):
     write(spark, str(tmp_path / "data"), "a", [(str(i), i % 50, i % 2) for i in range(500)])
     rows = spark.read.parquet(str(tmp_path / "data" / "a"))
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
@@ -52,7 +52,8 @@ def test_joins_leave_the_kept_sums_where_they_are(spark, tmp_path):
     try:
         for _ in range(2):  # made, then found again
             joined = rows.join(growing_sums(rows, ["user"], SUMS, str(tmp_path / "state"), "id"), "user")
-            plan = joined._jdf.queryExecution().executedPlan().toString()
+            joined.explain()
+            plan = capsys.readouterr().out
             assert plan.count("Exchange") == 1 and "Bucketed: true" in plan and joined.count() == 500
         assert not [t for t in spark.catalog.listTables() if not t.isTemporary]
     finally:
