@@ -1,8 +1,8 @@
 """Running totals and positions in a global order without a one-task window.
 
 A window ordered over a whole table (or over a two-valued label) runs in one or
-two tasks. Instead the order value is cut into ranges at approximate quantiles,
-each range is summed on its own, a running sum over the few range totals gives
+two tasks. Instead the order value is cut into ranges at approximate quantiles
+(texts: at values of a small sample), each range is summed on its own, a running sum over the few range totals gives
 each range its offset, and a window inside each range adds the local part. The
 number of ranges follows the number of rows; a table that fits one range skips the
 rest and is summed by one window.
@@ -40,6 +40,20 @@ def range_bounds(df: DataFrame, order_col: str, rows_per_range: int) -> list[flo
     return sorted({found.q[i * MOST_RANGES // ranges - 1] for i in range(1, ranges)})
 
 
+def text_bounds(df: DataFrame, order_col: str, rows_per_range: int, per_range: int = 100) -> list[str]:
+    """Texts that cut the rows into ranges of about ``rows_per_range``, from a sample of ``per_range`` rows a range.
+
+    The sample only decides which rows are summed together, and the start of a text is enough for that.
+    """
+    n = df.count()
+    ranges = min(MOST_RANGES, -(-n // rows_per_range))
+    if ranges < 2:
+        return []
+    sample = df.select(F.left(order_col, F.lit(50))).sample(min(1.0, ranges * per_range / n), seed=0)
+    values = sorted(r[0] for r in sample.collect() if r[0] is not None)
+    return sorted({values[i * len(values) // ranges] for i in range(1, ranges)}) if values else []
+
+
 def running_totals(df: DataFrame, order_cols: Sequence[str], sums: dict[str, Column],
                    partition_cols: Sequence[str] = (), rows_per_range: int = ROWS_PER_RANGE,
                    descending: bool = False) -> DataFrame:
@@ -47,20 +61,22 @@ def running_totals(df: DataFrame, order_cols: Sequence[str], sums: dict[str, Col
 
     The total includes the row itself and every earlier row of the same
     ``partition_cols`` group in ``order_cols`` order. ``order_cols`` must be
-    unique within a group, and its first column numeric.
+    unique within a group, and its first column numeric or text.
     """
     order_cols = list(order_cols)
     parts = list(partition_cols)
     sign = -1 if descending else 1
     first = "__order_key"
-    staged = df.withColumns({first: F.col(order_cols[0]).cast("double") * F.lit(sign)})
+    text = dict(df.dtypes)[order_cols[0]] == "string"
+    staged = df.withColumn(first, F.col(order_cols[0]) if text else F.col(order_cols[0]).cast("double") * F.lit(sign))
     staged = staged.withColumns({f"__v_{k}": v for k, v in sums.items()})
-    bounds = range_bounds(staged, first, rows_per_range)
-    orders = [F.col(first)] + [F.col(c).desc() if descending else F.col(c) for c in order_cols[1:]]
+    bounds = (text_bounds if text else range_bounds)(staged, first, rows_per_range)
+    orders = [F.col(first).desc() if text and descending else F.col(first)] + [F.col(c).desc() if descending else F.col(c) for c in order_cols[1:]]
     if not bounds:
         whole = Window.partitionBy(*parts).orderBy(*orders).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return staged.withColumns({k: F.sum(f"__v_{k}").over(whole) for k in sums}).drop(first, *[f"__v_{k}" for k in sums])
-    staged = staged.withColumn("__bucket", _bucket_expr(F.col(first), bounds))
+    bucket = _bucket_expr(F.col(first), bounds)
+    staged = staged.withColumn("__bucket", bucket * F.lit(sign) if text else bucket)
     local_w = (Window.partitionBy(*parts, "__bucket").orderBy(*orders)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     staged = staged.withColumns({f"__local_{k}": F.sum(f"__v_{k}").over(local_w) for k in sums})

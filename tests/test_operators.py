@@ -77,6 +77,22 @@ def test_ordinal_codes_sort_numbers_numerically(spark):
     assert got == {"2": 0, "9": 1, "10": 2}
 
 
+def test_ordinal_codes_of_a_large_vocabulary_are_ranked_in_ranges(spark):
+    df = spark.range(3000).select(F.concat(F.lit("é"), F.col("id").cast("string")).alias("name"), (F.col("id") * 7 % 3000).alias("n"))
+    codes = ordinal_dictionary(df.unionByName(df), ["name", "n"], rows_per_range=100)
+    got = {(r["feature"], r["value"]): r["code"] for r in codes.collect()}
+    names = sorted(f"é{i}" for i in range(3000))
+    assert got == {("name", v): i for i, v in enumerate(names)} | {("n", str(i)): i for i in range(3000)}
+
+
+
+def test_descending_totals_over_text(spark):
+    df = spark.range(500).select(F.col("id").cast("string").alias("name"))
+    got = {r["name"]: r["place"] for r in running_totals(
+        df, ["name"], {"place": F.lit(1)}, rows_per_range=50, descending=True).collect()}
+    assert got == {v: i + 1 for i, v in enumerate(sorted(map(str, range(500)), reverse=True))}
+
+
 def test_group_mode_fill_and_overwrite(spark):
     df = spark.createDataFrame([(1, "a"), (1, "a"), (1, "b"), (1, None)], "g int, v string")
     only_missing = [r["v"] for r in fill_group_mode(df, "v", ["g"], df).orderBy(F.col("v").asc_nulls_last()).collect()]
