@@ -31,10 +31,17 @@ def mode_values(fit_on: DataFrame, cols: Sequence[str]) -> DataFrame:
     return fit_on.agg(*[F.mode(c, True).alias(c) for c in cols])
 
 
-def fill_mode(df: DataFrame, cols: Sequence[str], fit_on: DataFrame) -> DataFrame:
+def fill_mode(df: DataFrame, cols: Sequence[str], fit_on: DataFrame, filled: str | None = None) -> DataFrame:
+    """Fill nulls with each column's most common value; ``filled`` names a count of the fills in a row.
+
+    A column without any known value stays null.
+    """
     modes = mode_values(fit_on, cols).select(*[F.col(c).alias(f"__fill_{c}") for c in cols])
-    return (df.crossJoin(modes).withColumns({c: F.coalesce(F.col(c), F.col(f"__fill_{c}")) for c in cols})
-            .drop(*[f"__fill_{c}" for c in cols]))
+    out = df.crossJoin(modes)
+    if filled:
+        got = [(F.col(c).isNull() & F.col(f"__fill_{c}").isNotNull()).cast("int") for c in cols]
+        out = out.withColumn(filled, sum(got, F.lit(0)))
+    return out.withColumns({c: F.coalesce(F.col(c), F.col(f"__fill_{c}")) for c in cols}).drop(*[f"__fill_{c}" for c in cols])
 
 
 def fill_mean(df: DataFrame, cols: Sequence[str], fit_on: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

@@ -71,6 +71,26 @@ def rates_by_feature(df: DataFrame, cols: Sequence[str], target: str, count_name
         F.count(F.lit(1)).alias(count_name), F.avg(target).cast("double").alias(rate_name))
 
 
+def adjusted_rates(df: DataFrame, cols: Sequence[str], target: str, stratum: str, count_name: str,
+                   rate_name: str) -> DataFrame:
+    """Target means by (feature, non-null value), plain and as if every value had the strata of the whole table.
+
+    ``adjusted_rate`` averages a value's means in each ``stratum`` where it has rows,
+    weighted by all rows of the stratum; ``share`` is the part of all rows in those strata.
+    """
+    cells = unpivot_text(df, cols, keep=[stratum, target]).where(F.col("value").isNotNull()).groupBy(
+        "feature", "value", stratum).agg(F.count(F.lit(1)).alias("__n"), F.count(target).alias("__known"), F.sum(target).alias("__sum"))
+    strata = df.groupBy(stratum).agg(F.count(F.lit(1)).alias("__all"))
+    total = strata.agg(F.sum("__all").alias("__total"))
+    rate = F.try_divide(F.col("__sum").cast("double"), F.col("__known"))
+    rows = F.sum(F.when(rate.isNotNull(), F.col("__all")))
+    return cells.join(strata, stratum).crossJoin(total).groupBy("feature", "value").agg(
+        F.sum("__n").alias(count_name),
+        F.try_divide(F.sum("__sum").cast("double"), F.sum("__known")).alias(rate_name),
+        F.try_divide(F.sum(rate * F.col("__all")), rows).alias("adjusted_rate"),
+        (F.sum("__all") / F.first("__total")).alias("share"))
+
+
 def rate_curve(df: DataFrame, col: str, target: str, scale: int, name: str,
                count_name: str, rate_name: str) -> DataFrame:
     """Target mean and count by a value rounded half-to-even at ``scale``."""

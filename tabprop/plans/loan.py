@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tabprop.functions.columns import binarize_label, compound_amount, instalment, safe_ratio
 from tabprop.operators.frames import dedupe, stack_splits
-from tabprop.operators.impute import fill_constant, fill_group_threshold, fill_mean
+from tabprop.operators.impute import fill_constant, fill_group_threshold, fill_mean, fill_mode
 from tabprop.operators.metrics import confusion
 from tabprop.operators.profile import (density_curve, histogram, incomplete_rows, pairwise_crosstab,
                                        rates_by_feature, unpivot_text)
@@ -38,6 +38,7 @@ CONSTANT_FILLS = {"gender": "Male", "married": "Yes", "dependents": "0", "self_e
                   "loan_amount_term": 360.0}
 INTEREST_RATE = 0.07
 CREDIT_THRESHOLD = 0.75
+MODE_FILLED = ["gender", "married", "dependents", "self_employed", "loan_amount_term"]
 
 
 def training_apps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,6 +127,12 @@ def loan_group_credit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
                                           F.avg("credit_history").alias("credit_mean"))
 
 
+def loan_mode_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every application with its missing categories and term filled by the most common value of all applications."""
+    apps = all_apps(spark, data_dir)
+    return fill_mode(apps, MODE_FILLED, apps, "filled").select("loan_id", "split", *MODE_FILLED, "filled")
+
+
 def loan_fill_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Most common value of each incomplete category and the term; mean amount."""
     apps = all_apps(spark, data_dir)
@@ -253,6 +260,11 @@ UNION ALL SELECT 'loan_amount_term', NULL, (SELECT first(v ORDER BY n DESC, v) F
        count(*) AS n FROM aa WHERE loan_amount_term IS NOT NULL GROUP BY 1))
 UNION ALL SELECT 'loan_amount', NULL, (SELECT avg(loan_amount) FROM aa)"""
 
+LOAN_MODE_FILL_SQL = f"""WITH {_ALL_SQL},
+m AS (SELECT {", ".join(f"(SELECT first({c} ORDER BY n DESC, {c}) FROM (SELECT {c}, count(*) AS n FROM aa WHERE {c} IS NOT NULL GROUP BY 1)) AS m_{c}" for c in MODE_FILLED)})
+SELECT loan_id, split, {", ".join(f"coalesce({c}, m_{c}) AS {c}" for c in MODE_FILLED)},
+       ({" + ".join(f"({c} IS NULL AND m_{c} IS NOT NULL)::INT" for c in MODE_FILLED)})::INT AS filled FROM aa, m"""
+
 LOAN_RATE_BY_FEATURE_SQL = f"""WITH {_TRAIN_SQL}
 SELECT feature, value, count(*)::BIGINT AS applications, avg(label) AS approval_rate
 FROM ({_unpivot_sql("la", RATE_FEATURES, "label")}) WHERE value IS NOT NULL GROUP BY 1, 2"""

@@ -1,4 +1,4 @@
-"""What a recipient's earlier emails say about the next one: recency, past outcomes and the words they click."""
+"""What earlier emails say about the next one: recency, past outcomes, and the words that recipients open and click."""
 
 from __future__ import annotations
 
@@ -49,6 +49,32 @@ def campaign_words(campaigns: DataFrame) -> DataFrame:
         "campaign_id", F.lower("word").alias("word")).distinct()
 
 
+def subject_word_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open and click rates of emails with each subject word, beside those of all emails without it.
+
+    Outcomes are summed by campaign before words are attached, so the size of the
+    history never meets the number of words.
+    """
+    d = ClickData.load(spark, data_dir)
+    words = d.campaigns.select("campaign_id", F.explode(F.regexp_extract_all("subject", F.lit(WORD), F.lit(1))).alias("word")).select(
+        "campaign_id", F.lower("word").alias("word")).distinct()
+    names = ("sends", "opens", "known", "clicks")
+    sums = materialise(d.pairs.groupBy("campaign_id").agg(*[F.sum(f"p_{n}").cast("bigint").alias(n) for n in names])
+                       .join(d.campaigns.select("campaign_id").distinct(), "campaign_id", "left_semi"))
+    every = sums.agg(*[F.sum(n).alias(f"all_{n}") for n in names])
+    found = sums.join(words, "campaign_id").groupBy("word").agg(
+        F.count(F.lit(1)).alias("campaigns"), *[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in names]).crossJoin(every)
+
+    def other(name: str):
+        return F.coalesce(f"all_{name}", F.lit(0)) - F.col(name)
+
+    return found.select(
+        "word", "campaigns", "sends", "opens", "clicks",
+        F.try_divide("opens", "known").alias("open_rate"), F.try_divide("clicks", "sends").alias("click_rate"),
+        F.try_divide(other("opens"), other("known")).alias("other_open_rate"),
+        F.try_divide(other("clicks"), other("sends")).alias("other_click_rate"))
+
+
 def email_text_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cosine between each pending email's words and those of the emails its recipient clicked.
 
@@ -88,6 +114,20 @@ SELECT id, split,
 FROM v WINDOW w AS (PARTITION BY user_id ORDER BY ts ASC NULLS LAST
                     RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MINUTE PRECEDING)"""
 
+SUBJECT_WORD_RESPONSE_SQL = rf"""WITH {HISTORY_SQL},
+k AS (SELECT * FROM h WHERE campaign_id IN (SELECT campaign_id FROM campaigns WHERE campaign_id IS NOT NULL)),
+w AS (SELECT DISTINCT campaign_id, lower(word) AS word FROM (
+        SELECT campaign_id, unnest(regexp_extract_all(subject, '\p{{L}}+')) AS word FROM campaigns)),
+v AS (SELECT DISTINCT word FROM w WHERE campaign_id IN (SELECT campaign_id FROM k)),
+f AS (SELECT v.word, k.*, EXISTS (SELECT 1 FROM w WHERE w.word = v.word AND w.campaign_id = k.campaign_id) AS has FROM v, k)
+SELECT word, count(DISTINCT campaign_id) FILTER (WHERE has) AS campaigns, count(*) FILTER (WHERE has) AS sends,
+       count(*) FILTER (WHERE has AND is_open = 1) AS opens, count(*) FILTER (WHERE has AND is_click = 1) AS clicks,
+       avg(CASE WHEN is_open = 1 THEN 1.0 WHEN is_open IS NOT NULL THEN 0 END) FILTER (WHERE has) AS open_rate,
+       avg(CASE WHEN is_click = 1 THEN 1.0 ELSE 0 END) FILTER (WHERE has) AS click_rate,
+       avg(CASE WHEN is_open = 1 THEN 1.0 WHEN is_open IS NOT NULL THEN 0 END) FILTER (WHERE NOT has) AS other_open_rate,
+       avg(CASE WHEN is_click = 1 THEN 1.0 ELSE 0 END) FILTER (WHERE NOT has) AS other_click_rate
+FROM f GROUP BY word"""
+
 EMAIL_TEXT_AFFINITY_SQL = rf"""WITH {HISTORY_SQL}, {PENDING_SQL},
 w AS (SELECT DISTINCT campaign_id, lower(word) AS word FROM (
         SELECT campaign_id, unnest(regexp_extract_all(concat_ws(' ', subject, email_body), '\p{{L}}+')) AS word FROM campaigns)),

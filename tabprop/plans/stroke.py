@@ -15,7 +15,7 @@ from tabprop.functions.columns import band, round_even, set_where
 from tabprop.operators.encode import ordinal_dictionary
 from tabprop.operators.frames import dedupe, stack_splits
 from tabprop.operators.metrics import roc_auc, roc_curve
-from tabprop.operators.profile import (crosstab_share, density_curve, distinct_values, histogram,
+from tabprop.operators.profile import (adjusted_rates, crosstab_share, density_curve, distinct_values, histogram,
                                        rate_curve, rates_by_feature, unpivot_text, value_share)
 from tabprop.operators.quantiles import approx_group_median, group_median, group_mode
 from tabprop.operators.sampling import holdout_split, stratified_folds
@@ -138,6 +138,12 @@ def stroke_rate_by_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates_by_feature(training_patients(spark, data_dir), CATEGORICAL, "stroke", "patients", "stroke_rate")
 
 
+def stroke_age_adjusted_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stroke rates of patient groups, also as if each group had the ages of all patients."""
+    aged = with_decade(training_patients(spark, data_dir).where(F.col("age").isNotNull()))
+    return adjusted_rates(aged, CATEGORICAL, "stroke", "decade", "patients", "stroke_rate").withColumnRenamed("share", "age_share")
+
+
 def stroke_rate_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
     return rate_curve(training_patients(spark, data_dir), "age", "stroke", 0, "age_round", "patients", "stroke_rate")
 
@@ -266,6 +272,17 @@ STROKE_RATE_BY_FEATURE_SQL = f"""WITH {_TRAIN_SQL}
 SELECT feature, value, count(*)::BIGINT AS patients, avg(stroke) AS stroke_rate
 FROM ({_unpivot_sql("tp", CATEGORICAL)}) WHERE value IS NOT NULL GROUP BY 1, 2"""
 
+STROKE_AGE_ADJUSTED_RATES_SQL = f"""WITH {_TRAIN_SQL},
+ag AS (SELECT *, round_even(age, -1) AS decade FROM tp WHERE age IS NOT NULL),
+al AS (SELECT decade, count(*) AS everyone FROM ag GROUP BY 1),
+ce AS (SELECT feature, value, decade, count(*) AS n, avg(stroke) AS rate FROM ({_unpivot_sql("ag", CATEGORICAL)})
+       WHERE value IS NOT NULL GROUP BY ALL),
+pl AS (SELECT feature, value, avg(stroke) AS stroke_rate FROM ({_unpivot_sql("ag", CATEGORICAL)}) GROUP BY ALL)
+SELECT feature, value, sum(n)::BIGINT AS patients, any_value(stroke_rate) AS stroke_rate,
+       sum(rate * everyone) / sum(CASE WHEN rate IS NOT NULL THEN everyone END) AS adjusted_rate,
+       sum(everyone) / (SELECT count(*) FROM ag) AS age_share
+FROM ce JOIN al USING (decade) JOIN pl USING (feature, value) GROUP BY ALL"""
+
 STROKE_RATE_BY_AGE_SQL = f"""WITH {_TRAIN_SQL}
 SELECT round_even(age, 0) AS age_round, count(*)::BIGINT AS patients, avg(stroke) AS stroke_rate
 FROM tp WHERE age IS NOT NULL GROUP BY 1"""

@@ -25,6 +25,7 @@ CASES = [
     (click.send_campaign_enrich, click.SEND_CAMPAIGN_ENRICH_SQL),
     (click.late_arrival_report, click.LATE_ARRIVAL_REPORT_SQL),
     (recipients.email_recency_features, recipients.EMAIL_RECENCY_FEATURES_SQL),
+    (recipients.subject_word_response, recipients.SUBJECT_WORD_RESPONSE_SQL),
     (recipients.email_text_affinity, recipients.EMAIL_TEXT_AFFINITY_SQL),
     (drift.scoring_drift_report, drift.SCORING_DRIFT_REPORT_SQL),
 ]

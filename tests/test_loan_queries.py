@@ -7,6 +7,7 @@ CASES = [
     (loan.loan_credit_history_fill, loan.LOAN_CREDIT_HISTORY_FILL_SQL),
     (loan.loan_group_credit_rates, loan.LOAN_GROUP_CREDIT_RATES_SQL),
     (loan.loan_feature_prep, loan.LOAN_FEATURE_PREP_SQL),
+    (loan.loan_mode_fill, loan.LOAN_MODE_FILL_SQL),
     (loan.loan_fill_values, loan.LOAN_FILL_VALUES_SQL),
     (loan.loan_rate_by_feature, loan.LOAN_RATE_BY_FEATURE_SQL),
     (loan.credit_rate_by_feature, loan.CREDIT_RATE_BY_FEATURE_SQL),

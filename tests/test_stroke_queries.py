@@ -12,6 +12,7 @@ CASES = [
     (stroke.smoking_share_by_gender_decade, stroke.SMOKING_SHARE_BY_GENDER_DECADE_SQL),
     (stroke.stroke_feature_prep, stroke.STROKE_FEATURE_PREP_SQL),
     (stroke.stroke_rate_by_feature, stroke.STROKE_RATE_BY_FEATURE_SQL),
+    (stroke.stroke_age_adjusted_rates, stroke.STROKE_AGE_ADJUSTED_RATES_SQL),
     (stroke.stroke_rate_by_age, stroke.STROKE_RATE_BY_AGE_SQL),
     (stroke.stroke_rate_by_glucose, stroke.STROKE_RATE_BY_GLUCOSE_SQL),
     (stroke.patient_value_shares, stroke.PATIENT_VALUE_SHARES_SQL),
