@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import bisect
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -60,16 +59,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def sample_bounds(df: DataFrame, key: str, tie: Column, ranges: int, per_range: int = 40) -> list:
+def sample_bounds(df: DataFrame, key: str, ranges: int, per_range: int = 40) -> list:
     """At most ``ranges - 1`` sorted cut points that split ``key`` into ranges of like size.
 
-    The cut points come from the ``ranges * per_range`` rows with the smallest
-    hash of ``tie``: a bounded sample that a rerun draws again. They only steer
-    which task works on a row, never its result.
+    The cut points come from about ``ranges * per_range`` rows, drawn in the tasks that
+    read them: no more reach the driver, however large the table. They only steer which
+    task works on a row, never its result.
     """
-    take = ranges * per_range
-    rows = df.select(F.col(key).alias("k"), F.xxhash64(tie).alias("h")).orderBy("h", "k").limit(take).collect()
-    keys = sorted(r.k for r in rows if r.k is not None)
+    share = min(1.0, ranges * per_range / max(1, df.count()))
+    keys = sorted(r[0] for r in df.select(key).sample(share, seed=0).collect() if r[0] is not None)
     cuts = [keys[i * len(keys) // ranges] for i in range(1, ranges)] if keys else []
     return sorted(set(cuts))
 
@@ -88,11 +86,6 @@ def range_of(col: Column, bounds: list) -> Column:
         lambda at, s: F.when((at + s <= len(bounds)) & (F.get(cuts, at + s - 1) <= col), at + s).otherwise(at))
 
 
-def range_index(value, bounds: list) -> int:
-    """``range_of`` for one Python value."""
-    return bisect.bisect_right(bounds, value)
-
-
 def word_count(text: Column) -> Column:
     """Number of words (bigint); 0 for null and blank texts."""
     trimmed = F.btrim(F.coalesce(text, F.lit("")), F.lit(" \t\n\x0b\f\r"))

@@ -84,7 +84,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     # The hash at the end lets a range boundary fall inside a single, much repeated URL.
     split = pages.select("page_id", host.alias("host"), path.alias("path")).withColumn(
         "key", F.concat(host_key(F.col("host")), "path", F.lit("\0"), F.hex(F.xxhash64("page_id"))))
-    bounds = sample_bounds(split, "key", F.col("page_id"), ranges)
+    bounds = sample_bounds(split, "key", ranges)
     keyed = rules.where("host != ''").select(
         host_key(F.col("host")).alias("key"), "host", F.coalesce("path", F.lit("")).alias("path"), "verdict")
     after = F.concat(F.expr("left(key, length(key) - 1)"), F.lit("/"))  # the first key behind the range
