@@ -72,10 +72,10 @@ def vector_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive every page, index the captures, and report what reading them back gives."""
-    folder = shared_folder(spark, "archives")
-    captures = warc.write_archives(read(spark, data_dir, "pages"), folder, least=1000)
-    return warc.read_all(warc.write_index(captures, folder))
+    """Archive every page, index the captures, and report what looking up every URL gives."""
+    folder, pages = shared_folder(spark, "archives"), read(spark, data_dir, "pages")
+    captures = warc.write_archives(pages, folder, least=1000)
+    return warc.look_up(pages, warc.write_index(captures, folder))
 
 
 def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,10 @@
 
 Every page becomes a gzip member of an archive: a response with its payload, or a
 revisit that refers to the response with the same payload. The index sorts captures by
-URL key (host labels reversed) into compressed blocks; a small directory has each
-block's first key and place. A lookup searches the directory, reads one block, and then
-just the record. All files go to a folder that every executor reaches, under names that
+URL key (host labels reversed) into compressed blocks, in one file for each range of keys.
+A file ends with a sparse directory: the first and last key and the place of each block. A
+lookup of many URLs runs in tasks, which search the files, a file's directory and a block by
+halves, and then read just the records. All files go to a folder that every executor reaches, under names that
 no other task attempt uses; only files in the returned tables count.
 """
 
@@ -19,10 +20,11 @@ import re
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabprop.llm.common import stored, texts
@@ -30,13 +32,24 @@ from tabprop.llm.urls import host_key, url_host
 
 LEVEL = 3
 CAPTURE = "page_id bigint, url string, file string, offset bigint, length bigint"
-DIRECTORY = "first_key string, last_key string, file string, offset bigint, length bigint, n bigint"
+INDEX = "first_key string, last_key string, file string, offset bigint, length bigint, n bigint"
+PLACE = "file string, offset bigint, length bigint"
+# What Arrow calls the stores that Hadoop names differently.
+STORES = {"s3a://": "s3://", "s3n://": "s3://", "dbfs:/": "/dbfs/"}
+
+
+def file_system(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path as Spark names it, and the path within."""
+    for name, other in STORES.items():
+        if path.startswith(name):
+            path = other + path.removeprefix(name).lstrip("/")
+    return fs.FileSystem.from_uri(path)
 
 
 def _open(folder: str, name: str, files: dict):
     """An output file in ``folder``, opened once a task."""
     if name not in files:
-        system, path = fs.FileSystem.from_uri(folder)
+        system, path = file_system(folder)
         system.create_dir(path, recursive=True)
         files[name] = system.open_output_stream(f"{path}/{name}", compression=None)
     return files[name]
@@ -44,7 +57,7 @@ def _open(folder: str, name: str, files: dict):
 
 @lru_cache(maxsize=64)
 def _input(path: str):
-    system, inner = fs.FileSystem.from_uri(path)
+    system, inner = file_system(path)
     return system.open_input_file(inner)
 
 
@@ -124,67 +137,111 @@ def write_archives(pages: DataFrame, folder: str, least: int = 1000, date: str =
     return stored(wide.mapInArrow(run, CAPTURE), "captures")
 
 
+def url_key(url: Column) -> Column:
+    """Sorts captures by host, from the last label to the first, then by URL; null counts as empty."""
+    return F.concat(host_key(url_host(url)), F.lit(" "), F.coalesce(url, F.lit("")))
+
+
 def write_index(captures: DataFrame, folder: str, block: int = 3000) -> DataFrame:
-    """Write the sorted blocks to ``folder``; the directory of their first keys and places."""
+    """Write the sorted blocks to ``folder``; a row for each index file with the place of its directory.
+
+    There are at most as many files as shuffle partitions, whatever the number of captures.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, name, at, held = {}, f"index-{uuid.uuid4().hex}.gz", 0, []
+        files, name, at, held, blocks, n = {}, f"index-{uuid.uuid4().hex}.gz", 0, [], [], 0
 
-        def flush(rows: list[dict]) -> pa.RecordBatch:
+        def write(rows: list[dict]) -> dict:
             nonlocal at
             member = gzip.compress("\n".join(map(json.dumps, rows)).encode(), LEVEL, mtime=0)
             _open(folder, name, files).write(member)
             at += len(member)
-            entry = (rows[0]["key"], rows[-1]["key"], f"{folder}/{name}", at - len(member), len(member), len(rows))
-            return pa.RecordBatch.from_arrays([pa.array([v]) for v in entry], ["first_key", "last_key", "file", "offset", "length", "n"])
+            return {"file": f"{folder}/{name}", "offset": at - len(member), "length": len(member)}
+
+        def flush(rows: list[dict]) -> None:
+            blocks.append({"first_key": rows[0]["key"], "last_key": rows[-1]["key"], **write(rows)})
 
         for batch in batches:
             held += batch.to_pylist()
+            n += batch.num_rows
             while len(held) >= block:
-                yield flush(held[:block])
+                flush(held[:block])
                 held = held[block:]
         if held:
-            yield flush(held)
+            flush(held)
+        if blocks:
+            place = {"first_key": blocks[0]["first_key"], "last_key": blocks[-1]["last_key"], **write(blocks), "n": n}
+            yield pa.RecordBatch.from_pylist([place])
         for file in files.values():
             file.close()
 
-    keyed = captures.select(F.concat(host_key(url_host(F.col("url"))), F.lit(" "), F.coalesce("url", F.lit(""))).alias("key"), "*")
+    keyed = captures.select(url_key(F.col("url")).alias("key"), "*")
     # The hash lets one URL with very many captures fill several ranges.
     tie = F.xxhash64("page_id", "file", "offset")
     dealt = keyed.repartitionByRange("key", tie).sortWithinPartitions("key", tie)
-    return stored(dealt.mapInArrow(run, DIRECTORY), "directory")
+    return stored(dealt.mapInArrow(run, INDEX), "index")
 
 
-def captures_of(directory: list, url: str) -> list[dict]:
-    """The records of one URL, given the directory's rows in key order."""
-    host = re.match(r"(?s)(?:.*?://([^/?#]*))?", url)[1] or ""
-    key = ".".join(reversed("".join(c.lower() if c.isascii() else c for c in host).split("."))) + ". " + url
-    at, found = bisect.bisect_left([r["last_key"] for r in directory], key), []
-    while at < len(directory) and directory[at]["first_key"] <= key:
-        lines = read_range(*(directory[at][c] for c in ("file", "offset", "length"))).decode().split("\n")
-        found += [c for c in map(json.loads, lines) if c["key"] == key]
+@lru_cache(maxsize=8)
+def read_lines(file: str, offset: int, length: int) -> list[dict]:
+    """The entries of an index block or of a file's directory."""
+    return [json.loads(line) for line in read_range(file, offset, length).decode().split("\n")]
+
+
+def covering(ranges: list[dict], key: str) -> Iterator[dict]:
+    """Those of the sorted ranges that hold ``key``, found by halves."""
+    at = bisect.bisect_left(ranges, key, key=lambda r: r["last_key"])
+    while at < len(ranges) and ranges[at]["first_key"] <= key:
+        yield ranges[at]
         at += 1
-    return [parse_record(read_range(c["file"], c["offset"], c["length"])) for c in found]
 
 
-def read_all(directory: DataFrame) -> DataFrame:
-    """What the archives say of every indexed capture: its payload is read, unpacked and hashed again."""
-    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                lines = map(json.loads, read_range(row["file"], row["offset"], row["length"]).decode().split("\n"))
-                places = [(c["file"], c["offset"], c["length"]) for c in lines]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*places)], ["file", "offset", "length"])
+def in_batches(rows: Iterator[tuple], names: list[str]) -> Iterator[pa.RecordBatch]:
+    while some := list(islice(rows, 5000)):
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*some)], names)
+
+
+def look_up(urls: DataFrame, index: DataFrame, payload: bool = False) -> DataFrame:
+    """What the archives say of every capture of the given URLs, each read, unpacked and hashed again.
+
+    ``urls`` has a column ``url``; repeated URLs are looked up once, a null one like an
+    empty one, and unknown ones give no row. With ``payload``, responses bring their bytes.
+    """
+    files = urls.sparkSession.sparkContext.broadcast(
+        sorted((r.asDict() for r in index.collect()), key=lambda r: (r["first_key"], r["last_key"])))
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from in_batches(((key, b["file"], b["offset"], b["length"])
+                               for batch in batches for key in batch.column(0).to_pylist()
+                               for f in covering(files.value, key)
+                               for b in covering(read_lines(f["file"], f["offset"], f["length"]), key)),
+                              ["key", "file", "offset", "length"])
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def found() -> Iterator[tuple]:
+            for batch in batches:
+                for row in batch.to_pylist():
+                    lines = read_lines(row["file"], row["offset"], row["length"])
+                    at = bisect.bisect_left(lines, row["key"], key=lambda c: c["key"])
+                    while at < len(lines) and lines[at]["key"] == row["key"]:
+                        yield tuple(lines[at][c] for c in ("file", "offset", "length"))
+                        at += 1
+        yield from in_batches(found(), ["file", "offset", "length"])
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ("page_id", "size", "digest", "type", "refers_to")
-        kinds = (pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64())
+        names = ["page_id", "size", "digest", "type", "refers_to", *["payload"] * payload]
+        kinds = (pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.binary())
         for batch in batches:
-            found = [parse_record(read_range(r["file"], r["offset"], r["length"])) for r in batch.to_pylist()]
+            read = (parse_record(read_range(r["file"], r["offset"], r["length"])) for r in batch.to_pylist())
+            found = [[r[n] for n in names] for r in read]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([r[n] for r in found], t) for n, t in zip(names, kinds)],
-                ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"])
+                [pa.array(c, t) for c, t in zip(zip(*found) if found else [[]] * len(names), kinds)],
+                ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", *["payload"] * payload])
 
-    blocks = directory.repartition("file", "offset").mapInArrow(entries, "file string, offset bigint, length bigint")
+    keys = urls.select(url_key(F.col("url")).alias("key")).distinct()
+    wanted = keys.repartitionByRange("key").sortWithinPartitions("key").mapInArrow(blocks, f"key string, {PLACE}")
+    # Each block is read once; those of a URL with very many captures are spread.
+    captures = wanted.repartition("file", "offset").sortWithinPartitions("file", "offset").mapInArrow(places, PLACE)
     # Neighbours in an archive are read one after the other, a stretch of it a task.
-    near = blocks.repartition("file", F.shiftright("offset", 23)).sortWithinPartitions("file", "offset")
-    return near.mapInArrow(records, "page_id bigint, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint")
+    near = captures.repartition("file", F.shiftright("offset", 23)).sortWithinPartitions("file", "offset")
+    return near.mapInArrow(records, "page_id bigint, payload_bytes bigint, payload_digest string, record_type string, "
+                                    "refers_to bigint" + ", payload binary" * payload)
