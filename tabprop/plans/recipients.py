@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabprop.functions.columns import hours_between, send_time
+from tabprop.operators.frames import distinct_rows
 from tabprop.operators.ordering import running_totals
 from tabprop.plans.click import HISTORY_SQL, PENDING_SQL, VALID_SQL, ClickData
 from tabprop.session import materialise
 
 WORD = r"(\p{L}+)"
+# Recipients' emails that are compared with texts in one group.
+EMAILS_PER_GROUP = 200_000
 
 
 def email_recency_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,29 +80,63 @@ def subject_word_response(spark: SparkSession, data_dir: str) -> DataFrame:
         F.try_divide(other("clicks"), other("sends")).alias("other_click_rate"))
 
 
+def _affinities(emails: pa.Table, texts: pa.Table) -> pa.Table:
+    """Cosines of some recipients' pending campaigns with the words that they clicked.
+
+    ``emails`` has a row per recipient and campaign with the number of clicks; ``texts`` has the
+    distinct words of every campaign named there.
+    """
+    words = texts["words"].combine_chunks()
+    codes = words.flatten().dictionary_encode()
+    ends = np.cumsum(words.value_lengths().to_numpy())[:-1]
+    own = dict(zip(texts["campaign"].to_pylist(), np.split(codes.indices.to_numpy(), ends)))
+    profile = np.zeros(len(codes.dictionary))
+    emails = emails.sort_by("user_id")
+    users, campaigns, clicks = (emails[c].to_numpy() for c in ("user_id", "campaign_id", "clicks"))
+    pending = emails["pending"].to_numpy()
+    affinity = np.full(len(users), np.nan)
+    starts = np.flatnonzero(np.diff(users, prepend=users[0] - 1))
+    for start, end in zip(starts, [*starts[1:], len(users)]):
+        rows = range(start, end)
+        clicked = [i for i in rows if clicks[i] and campaigns[i] in own]
+        for i in clicked:
+            profile[own[campaigns[i]]] += clicks[i]
+        length = np.sqrt(profile @ profile)
+        for i in rows:
+            if clicked and pending[i] and campaigns[i] in own:
+                found = own[campaigns[i]]
+                affinity[i] = min(profile[found].sum() / (length * np.sqrt(len(found))), 1.0)
+        for i in clicked:
+            profile[own[campaigns[i]]] = 0
+    return pa.table({"user_id": users, "campaign_id": campaigns, "affinity": pa.array(affinity, from_pandas=True)}).filter(pending)
+
+
 def email_text_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cosine between each pending email's words and those of the emails its recipient clicked.
 
-    Emails are counted per recipient and campaign before words are attached, and
-    words meet on (recipient, word).
+    Recipients are dealt into groups, and each group gets the texts of its campaigns once. Word
+    counts are made and compared there, so no row per recipient and word is ever moved or stored.
+    Emails to recipients without a click need no texts.
     """
     d = ClickData.load(spark, data_dir)
-    words = materialise(campaign_words(d.campaigns))
-    clicked = materialise(d.history.where((F.col("is_click") == 1) & F.col("user_id").isNotNull())
-                          .groupBy("user_id", "campaign_id").agg(F.count(F.lit(1)).alias("n")))
-    profile = materialise(clicked.join(words, "campaign_id").groupBy("user_id", "word").agg(F.sum("n").alias("n")))
-    users = materialise(clicked.groupBy("user_id").agg(F.sum("n").alias("clicked_sends")).join(
-        profile.groupBy("user_id").agg(F.sum(F.col("n").cast("double") * F.col("n")).alias("length")), "user_id", "left"))
-
-    pending = d.pending.select("id", "user_id", "campaign_id")
-    shared = materialise(pending.select("user_id", "campaign_id").distinct().join(words, "campaign_id")
-                         .join(profile, ["user_id", "word"]).groupBy("user_id", "campaign_id").agg(F.sum("n").alias("shared")))
-    sizes = words.groupBy("campaign_id").agg(F.count(F.lit(1)).alias("size"))
-    cosine = F.coalesce("shared", F.lit(0)) / (F.sqrt("length") * F.sqrt("size"))
-    return (pending.join(sizes, "campaign_id", "left").join(users, "user_id", "left")
-            .join(shared, ["user_id", "campaign_id"], "left")
-            .select("id", F.coalesce("clicked_sends", F.lit(0)).cast("bigint").alias("clicked_sends"),
-                    F.when(cosine > 1, 1.0).otherwise(cosine).alias("affinity")))
+    texts = materialise(campaign_words(d.campaigns).groupBy("campaign_id").agg(F.collect_list("word").alias("words")))
+    clicked = materialise(distinct_rows(d.sends, "id", ["user_id", "campaign_id", "is_click"])
+                          .where((F.col("is_click") == 1) & F.col("user_id").isNotNull())
+                          .groupBy("user_id", "campaign_id").agg(F.count(F.lit(1)).alias("clicks")))
+    users = materialise(clicked.groupBy("user_id").agg(F.sum("clicks").alias("clicked_sends")))
+    pending = distinct_rows(d.pending_raw, "id", ["user_id", "campaign_id"])
+    asked = pending.select("user_id", "campaign_id").distinct().join(users, "user_id", "left_semi")
+    emails = materialise(clicked.withColumn("pending", F.lit(False)).unionByName(
+        asked.withColumn("pending", F.lit(True)), allowMissingColumns=True).where(F.col("campaign_id").isNotNull())
+        .groupBy("user_id", "campaign_id").agg(F.coalesce(F.sum("clicks"), F.lit(0)).alias("clicks"), F.bool_or("pending").alias("pending")))
+    groups = max(spark.sparkContext.defaultParallelism, emails.count() // EMAILS_PER_GROUP)
+    emails = emails.withColumn("group", F.pmod(F.xxhash64("user_id"), F.lit(groups)))
+    needed = emails.select(F.col("group").alias("part"), F.col("campaign_id").alias("campaign")).distinct().join(
+        texts.withColumnRenamed("campaign_id", "campaign"), "campaign")
+    compared = emails.groupBy("group").cogroup(needed.groupBy("part")).applyInArrow(
+        _affinities, "user_id bigint, campaign_id bigint, affinity double")
+    return (pending.join(users, "user_id", "left").join(materialise(compared), ["user_id", "campaign_id"], "left")
+            .select("id", F.coalesce("clicked_sends", F.lit(0)).cast("bigint").alias("clicked_sends"), "affinity"))
 
 
 # ------------------------------------------------- expected results as SQL (DuckDB)
