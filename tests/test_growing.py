@@ -58,3 +58,12 @@ def test_joins_leave_the_kept_sums_where_they_are(spark, tmp_path, capsys):
         assert not [t for t in spark.catalog.listTables() if not t.isTemporary]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_new_rows_are_shuffled_once_by_id_and_once_by_key(spark, tmp_path):
+    write(spark, str(tmp_path / "data"), "a", [(str(i), i % 50, i % 2) for i in range(500)])
+    rows = spark.read.parquet(str(tmp_path / "data" / "a"))
+    next_shuffle = spark.sparkContext._jsc.sc().newShuffleId
+    start = next_shuffle()
+    growing_sums(rows, ["user"], SUMS, str(tmp_path / "state"), "id")
+    assert next_shuffle() - start - 1 <= 3  # the third one counts the rows
