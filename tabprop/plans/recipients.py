@@ -21,9 +21,8 @@ EMAILS_PER_GROUP = 200_000
 def email_recency_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per email: hours since the recipient's previous one, and their sends, opens and clicks before it.
 
-    Emails are first summed per recipient and minute. Totals run over ranges of
-    time, and the previous minute comes from a join on its number, so one shared
-    inbox with many emails doesn't end up in one task.
+    Emails are first summed per recipient and minute. Totals and the previous minute
+    come from ranges of time, so one shared inbox with many emails doesn't end up in one task.
     """
     sends = ClickData.load(spark, data_dir).sent("user_id", "send_date", "is_open", "is_click")
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
@@ -31,13 +30,13 @@ def email_recency_features(spark: SparkSession, data_dir: str) -> DataFrame:
     minutes = sends.where(F.col("minute").isNotNull() & F.col("user_id").isNotNull()).groupBy("user_id", "minute").agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("is_open") == 1).alias("opens"),
         F.count_if(F.col("is_click") == 1).alias("clicks"))
-    totals = materialise(running_totals(minutes, ["minute"], {
-        "place": F.lit(1), "sends_so_far": F.col("n"), "opens_so_far": F.col("opens"), "clicks_so_far": F.col("clicks")},
-        ["user_id"]))
-    previous = totals.select("user_id", (F.col("place") + 1).alias("place"), F.col("minute").alias("previous"))
-    before = totals.join(previous, ["user_id", "place"], "left").select(
+    totals = running_totals(minutes, ["minute"], {
+        "sends_so_far": F.col("n"), "opens_so_far": F.col("opens"), "clicks_so_far": F.col("clicks")},
+        ["user_id"], highest={"previous": F.col("minute")})
+    # Stored, so that Spark can split the emails of one inbox when they are joined.
+    before = materialise(totals.select(
         "user_id", "minute", "previous", (F.col("sends_so_far") - F.col("n")).alias("sends"),
-        (F.col("opens_so_far") - F.col("opens")).alias("opens"), (F.col("clicks_so_far") - F.col("clicks")).alias("clicks"))
+        (F.col("opens_so_far") - F.col("opens")).alias("opens"), (F.col("clicks_so_far") - F.col("clicks")).alias("clicks")))
 
     def known(name: str):
         return F.when(F.col("minute").isNotNull(), F.coalesce(name, F.lit(0))).cast("bigint").alias(f"earlier_{name}")

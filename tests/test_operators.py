@@ -130,6 +130,16 @@ def test_running_totals_are_global_in_order(spark):
     assert bad == 0
 
 
+def test_highest_earlier_value_in_one_range_and_in_many(spark):
+    df = spark.range(0, 3000).select((F.col("id") % 3).alias("g"), (F.col("id") * 7919 % 3000).alias("k"))
+    for size in (100, 10_000):
+        out = running_totals(df, ["k"], {"cum": F.lit(1)}, ["g"], size, highest={"before": F.col("k")}).collect()
+        for g in range(3):
+            rows = sorted((r for r in out if r.g == g), key=lambda r: r.k)
+            assert [r.cum for r in rows] == list(range(1, 1001))
+            assert [r.before for r in rows] == [None, *[r.k for r in rows[:-1]]]
+
+
 def test_bayes_worked_example(spark):
     campaigns = spark.createDataFrame(
         [(1, "A", 10, 5, 1, 1, "x", "s", "u"), (2, "B", 12, 7, 2, 1, "x", "s", "u"),
