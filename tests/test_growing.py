@@ -67,3 +67,14 @@ def test_new_rows_are_shuffled_once_by_id_and_once_by_key(spark, tmp_path):
     start = next_shuffle()
     growing_sums(rows, ["user"], SUMS, str(tmp_path / "state"), "id")
     assert next_shuffle() - start - 1 <= 3  # the third one counts the rows
+
+
+def test_parts_follow_the_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tabprop.operators.growing.ROWS_PER_PART", 100)
+    write(spark, str(tmp_path / "data"), "a", [(str(i), i, i % 2) for i in range(4000)])
+    rows = spark.read.parquet(str(tmp_path / "data" / "a"))
+    sums = growing_sums(rows, ["user"], SUMS, str(tmp_path / "state"), "id")
+    assert totals(sums) == {i: (1, i % 2) for i in range(4000)}
+    for kept in ("ids", "sums"):  # a task writes one file
+        largest = spark.read.parquet(*map(str, (tmp_path / "state" / kept).glob("*"))).groupBy("_metadata.file_name").count()
+        assert largest.agg({"count": "max"}).first()[0] < 200
