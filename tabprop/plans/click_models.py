@@ -30,11 +30,15 @@ CLASS_WEIGHTS = {0: 1.0, 1: 100.0}
 
 
 def score_table(history: DataFrame, pending: DataFrame, campaigns: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
-    """First-level scores for every row; a missing Bayes score counts as 0."""
-    scores = first_level_scores(history, pending, campaign_profile(campaigns), pairs)
-    scores = scores.withColumns({"nb": F.coalesce(F.col("nb"), F.lit(0.0)),
-                                 "__w": class_weight_column("is_click", CLASS_WEIGHTS)})
-    return materialise(scores)
+    """First-level scores for every row; a missing Bayes score counts as 0.
+
+    History rows only train the stackers, so they have no ``id`` here: it is their widest
+    column, and the joins and the stored table would carry it along.
+    """
+    scores = first_level_scores(history.withColumn("id", F.lit(None).cast("string")), pending,
+                                campaign_profile(campaigns), pairs)
+    return materialise(scores.select("id", "split", "is_click", "op", "cp", F.coalesce("nb", F.lit(0.0)).alias("nb"),
+                                     class_weight_column("is_click", CLASS_WEIGHTS).alias("__w")))
 
 
 def fit_stackers(table: DataFrame) -> dict:
