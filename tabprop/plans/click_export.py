@@ -4,13 +4,15 @@ shuffle of the history used for training."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabprop.functions.columns import value_text
 from tabprop.operators.encode import equal_width_bins, field_dictionary, ordinal_dictionary
 from tabprop.operators.sampling import shuffle_positions
-from tabprop.plans.click import ATTRIBUTES, ClickData, send_features, with_rates
+from tabprop.plans.click import ATTRIBUTES, ClickData, all_rows, send_features, with_rates
 from tabprop.session import checkpoint_root, materialise
 from tabprop.sources.sinks import input_fingerprint, read_committed, write_lines
 
@@ -22,19 +24,29 @@ BINNED = COUNTS + ["cp", "op"]
 MISSING = "NA"
 
 
-def ffm_rows(d: ClickData) -> DataFrame:
-    """Every history and pending row with its nine field values as text ('NA' for null)."""
-    rated = with_rates(d.sent("user_id", "campaign_id", "send_date", "is_click"), d.history, d.profile, d.pairs).drop("communication_type")
-    feats = send_features(rated, d.profile).join(d.profile.select("campaign_id", *ATTRIBUTES), "campaign_id", "left")
+def ffm_rows(d: ClickData, with_ids: bool = True) -> DataFrame:
+    """Every history and pending row with its nine field values as text ('NA' for null).
+
+    With ids, each send comes once, with its ``id``, ``split`` and ``label``. Without them the
+    rows hold the same values, but copies of a send stay, which saves a shuffle of all sends.
+    """
+    cols = ["user_id", "campaign_id", "send_date"]
+    sent = d.sent(*cols, "is_click") if with_ids else all_rows(d.sends.select(*cols), d.pending_raw.select(*cols))
+    # Hour and weekday first: the join by user then carries them instead of the longer send date.
+    sent = send_features(sent, d.profile).drop("send_date")
+    rated = with_rates(sent, d.history, d.profile, d.pairs).drop("communication_type")
+    feats = rated.join(d.profile.select("campaign_id", *ATTRIBUTES), "campaign_id", "left")
+    keep = ["id", "split", "label"] if with_ids else []
+    if with_ids:
+        feats = feats.withColumn("label", F.when(F.col("split") == "history", F.col("is_click")).otherwise(F.lit(0)))
     # The bin ranges, the dictionary and the lines all read these rows: write them
     # once to the shared checkpoint folder instead of recomputing them per use.
-    feats = materialise(feats)
+    feats = materialise(feats.select(*keep, *FFM_FIELDS))
     binned = equal_width_bins(feats, BINNED, 6, suffix="_bin")
     values = {f: F.coalesce(value_text(f"{f}_bin" if f in BINNED else f,
                                        "int" if f in BINNED else dict(binned.dtypes)[f]), F.lit(MISSING))
               for f in FFM_FIELDS}
-    label = F.when(F.col("split") == "history", F.col("is_click")).otherwise(F.lit(0))
-    return binned.select("id", "split", label.alias("label"), *[v.alias(f) for f, v in values.items()])
+    return binned.select(*keep, *[v.alias(f) for f, v in values.items()])
 
 
 def dictionary_of(rows: DataFrame) -> DataFrame:
@@ -80,7 +92,7 @@ def send_feature_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ffm_field_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dictionary_of(ffm_rows(ClickData.load(spark, data_dir))).select("field", "field_index", "value", "code")
+    return dictionary_of(ffm_rows(ClickData.load(spark, data_dir), with_ids=False)).select("field", "field_index", "value", "code")
 
 
 def ffm_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
