@@ -121,18 +121,29 @@ def fit_logistics(blocks: DataFrame, models: Sequence[LogisticModel], standardiz
     l1 = np.hstack((free, np.array([m.l1 for m in models])[:, None] / scales))
     used = np.array([[True, *((m.features is None or j in m.features) for j in range(width))] for m in models])
 
+    columns = [np.flatnonzero(u) for u in used]
+
     def derivatives(block: Block, at: np.ndarray, active: Sequence[int]) -> dict[int, np.ndarray]:
         out = {}
         for fold in {models[m].held_out for m in active}:
             rows = _teaches(block, fold)
-            x, y, w = _scaled(block.x[rows], *scaling[fold]), block.labels[rows], block.weights[rows]
+            x = np.ascontiguousarray(_scaled(block.x[rows], *scaling[fold]).T)
+            y, w = block.labels[rows], block.weights[rows]
             for m in (m for m in active if models[m].held_out == fold):
-                z = x @ at[m]
-                p = 1 / (1 + np.exp(-z))
-                loss = w @ (np.logaddexp(0, z) - y * z)
-                out[m] = np.concatenate(([loss], x.T @ (w * (p - y)), (x.T @ ((w * p * (1 - p))[:, None] * x)).ravel()))
+                own = x[columns[m]]  # sums over columns that a model doesn't use would be the larger part of the work
+                z = at[m, columns[m]] @ own
+                small = np.exp(-np.abs(z))
+                p = np.where(z >= 0, 1.0, small) / (1 + small)
+                loss = w @ (np.maximum(z, 0) + np.log1p(small) - y * z)
+                out[m] = np.concatenate(([loss], own @ (w * (p - y)), ((own * (w * p * (1 - p))) @ own.T).ravel()))
         return out
 
+    def all_columns(m: int, sums: np.ndarray) -> np.ndarray:
+        own, k = columns[m], len(columns[m])
+        gradient, curvature = np.zeros(width + 1), np.zeros((width + 1, width + 1))
+        gradient[own], curvature[np.ix_(own, own)] = sums[1:k + 1], sums[k + 1:].reshape(k, k)
+        return np.concatenate((gradient, curvature.ravel()))
+
     at = np.zeros((len(models), width + 1))
     if start:
         known = {m.held_out: b for m, b in zip(start.models, start.coefficients)}
@@ -151,7 +162,7 @@ def fit_logistics(blocks: DataFrame, models: Sequence[LogisticModel], standardiz
                 at[m] = (at[m] + held[m]) / 2
         done = set()
         if near:
-            found = np.array([sums[m][1:] for m in near])
+            found = np.array([all_columns(m, sums[m]) for m in near])
             steps = _penalised_steps(found[:, :width + 1], found[:, width + 1:].reshape(len(near), width + 1, -1), at[near],
                                      l2[near], l1[near], used[near])
             moved = np.abs(steps - at[near]).max(axis=1) > tolerance * (1 + np.abs(at[near]).max(axis=1))

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from tabprop.operators import batch_logistic
 from tabprop.operators.batch_logistic import LogisticModel, fit_logistics
 from tabprop.operators.row_blocks import pack_rows, score_rows
 
@@ -52,3 +53,12 @@ def test_separable_labels_and_missing_values(spark):
     assert got[0] < 0.1 and got[99] > 0.9 and 0.4 < got[100] < 0.6
     none = pack_rows(df.limit(0), "id", "y", "fold", ["a", "b"])
     assert score_rows(none, fit_logistics(none, [LogisticModel()]).predict, "id", "int", "y").count() == 0
+
+
+def test_sums_cover_only_the_columns_that_a_model_uses(spark, monkeypatch):
+    df = spark.range(0, 60).selectExpr("id", "int(id % 3 = 0) y", "0 fold", *[f"double(id * {k} % 7) f{k}" for k in range(1, 7)])
+    blocks = pack_rows(df, "id", "y", "fold", [f"f{k}" for k in range(1, 7)])
+    sizes, add_up = [], batch_logistic.add_up
+    monkeypatch.setattr(batch_logistic, "add_up", lambda *a: sizes.append(add_up(*a)) or sizes[-1])
+    fit_logistics(blocks, [LogisticModel(features=(4,)), LogisticModel()])
+    assert {m: len(v) for m, v in sizes[2].items()} == {0: 1 + 2 + 4, 1: 1 + 7 + 49}

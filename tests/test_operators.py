@@ -123,6 +123,18 @@ def test_exact_auc_counts_ties_half(spark):
     assert roc_auc(df, "y", "s").first()["auc"] == pytest.approx(0.875)
 
 
+def test_auc_of_many_score_ranges_needs_no_join(spark):
+    df = spark.range(0, 2000).select((F.col("id") % 2).alias("g"), (F.col("id") * 7919 % 611 / 611).alias("s"),
+                                     (F.col("id") * 31 % 5 == 0).cast("int").alias("y"))
+    many = roc_auc(df, "y", "s", ["g"], rows_per_range=100)
+    assert "Join" not in many._jdf.queryExecution().optimizedPlan().toString()
+    rows = df.collect()
+    for r in many.collect():
+        high, low = ([x.s for x in rows if x.g == r.g and x.y == y] for y in (1, 0))
+        won = sum((a > b) + (a == b) / 2 for a in high for b in low)
+        assert (r.rows, r.positives) == (1000, len(high)) and r.auc == pytest.approx(won / len(high) / len(low), abs=1e-12)
+
+
 def test_running_totals_are_global_in_order(spark):
     df = spark.range(0, 5000).select((F.col("id") * 7919 % 5000).alias("k"), F.lit(1).alias("one"))
     out = running_totals(df.repartition(13), ["k"], {"cum": F.col("one")}, rows_per_range=100)
