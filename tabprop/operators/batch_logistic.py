@@ -77,12 +77,22 @@ def _column_scaling(blocks: DataFrame, folds: Sequence[int | None]) -> dict:
     return out
 
 
+def _settled(h: np.ndarray, g: np.ndarray, lasso: np.ndarray, b: np.ndarray) -> np.ndarray | None:
+    """The exact minimum if its coefficients have the signs and zeros of ``b``, else None."""
+    on = (b != 0) | (lasso == 0)
+    out = np.zeros(len(b))
+    out[on] = -np.linalg.solve(h[np.ix_(on, on)], (g + lasso * np.sign(b))[on])
+    signs = (np.sign(out) == np.sign(b)) | (lasso == 0)
+    return out if signs.all() and (np.abs(h @ out + g)[~on] <= lasso[~on]).all() else None
+
+
 def _penalised_steps(gradient: np.ndarray, curvature: np.ndarray, at: np.ndarray, l2: np.ndarray, l1: np.ndarray,
                      used: np.ndarray) -> np.ndarray:
     """Minimum of each model's quadratic approximation plus its penalty.
 
     Without an absolute penalty it solves a linear system, else it descends one coordinate at a
-    time, in all models together.
+    time, in all models together, until signs and zeros are known and a linear system gives the
+    rest. Descent alone takes very long where columns depend on each other.
     """
     both = used[:, :, None] & used[:, None, :]
     h = np.where(both, curvature, 0.0) + np.eye(at.shape[1]) * np.where(used, l2 + 1e-9, 1.0)[:, :, None]
@@ -90,13 +100,22 @@ def _penalised_steps(gradient: np.ndarray, curvature: np.ndarray, at: np.ndarray
     out = -np.linalg.solve(h, g[:, :, None])[:, :, 0]
     some = np.flatnonzero(l1.any(axis=1))
     b, h, g, lasso = at[some].copy(), h[some], g[some], np.where(used, l1, 0.0)[some]
-    for _ in range(2000 if len(some) else 0):
+    for sweep in range(2000 if len(some) else 0):
         before = b.copy()
         for j in range(b.shape[1]):
             pull = h[:, j, j] * b[:, j] - g[:, j] - (h[:, j] * b).sum(axis=1)
             b[:, j] = np.sign(pull) * np.maximum(np.abs(pull) - lasso[:, j], 0.0) / h[:, j, j]
         if np.abs(b - before).max() < 1e-10:
             break
+        if sweep % 10 == 9:
+            exact = [_settled(*model) for model in zip(h, g, lasso, b)]
+            for m, found in zip(some, exact):
+                if found is not None:
+                    out[m] = found
+            left = np.array([found is None for found in exact])
+            some, b, h, g, lasso = some[left], b[left], h[left], g[left], lasso[left]
+            if not len(some):
+                break
     out[some] = b
     return out
 

@@ -23,6 +23,8 @@ from tabprop.operators.row_blocks import Block, add_up
 BINS = 16
 TREES_PER_SLOT = 20
 COUNTS_PER_PASS = 50_000_000
+# Rows and positives of a block are counted in one number: rows + PAIRED * positives. A block has far fewer rows.
+PAIRED = 1 << 26
 # Chances that a row is drawn at most 0, 1, 2, ... times.
 DRAWS = np.cumsum([np.exp(-1.0) / f for f in (1, 1, 2, 6, 24, 120, 720, 5040)])
 
@@ -159,8 +161,8 @@ class ForestGrower:
                     for level in levels:
                         node = _next_nodes(at, node, level, slot + i)
                     cells = (node[:, None] * n_bins + at).ravel()
-                    for j, values in enumerate((times, times * labels[rows])):
-                        out[slot][i, j] = np.bincount(cells, np.repeat(values, at.shape[1]), size * n_bins)
+                    both = np.bincount(cells, np.repeat(times * (1 + PAIRED * labels[rows]), at.shape[1]), size * n_bins)
+                    out[slot][i] = np.stack(np.divmod(both.astype(np.int64), PAIRED)[::-1])
                 out[slot] = out[slot].reshape(len(own), 2, size, n_bins).astype(np.int32)
             return out
 

@@ -62,3 +62,12 @@ def test_sums_cover_only_the_columns_that_a_model_uses(spark, monkeypatch):
     monkeypatch.setattr(batch_logistic, "add_up", lambda *a: sizes.append(add_up(*a)) or sizes[-1])
     fit_logistics(blocks, [LogisticModel(features=(4,)), LogisticModel()])
     assert {m: len(v) for m, v in sizes[2].items()} == {0: 1 + 2 + 4, 1: 1 + 7 + 49}
+
+
+def test_penalised_step_reaches_the_minimum_where_columns_depend_on_each_other():
+    x = np.random.default_rng(5).normal(size=(500, 4))
+    x = np.column_stack((np.ones(500), x[:, 0], x[:, 1], x[:, 0] + x[:, 1] + 0.01 * x[:, 2]))
+    h, g, l1 = x.T @ x, -x.T @ (x[:, 1] - 0.5 * x[:, 2] + 0.3 * x[:, 3]), np.array([0, 0.01, 0.01, 0.01])
+    b = batch_logistic._penalised_steps(g[None], h[None], np.zeros((1, 4)), np.zeros((1, 4)), l1[None], np.ones((1, 4), bool))[0]
+    slope = h @ b + g
+    assert np.where(b != 0, np.abs(slope + l1 * np.sign(b)), np.maximum(np.abs(slope) - l1, 0)).max() < 1e-6

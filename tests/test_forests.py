@@ -4,8 +4,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tabprop.operators import forests
 from tabprop.operators.forests import Forest, ForestGrower, bin_cuts
-from tabprop.operators.row_blocks import pack_rows, score_rows
+from tabprop.operators.row_blocks import Block, pack_rows, score_rows
 
 SCHEMA = "id bigint, y int, fold int, a double, b double"
 
@@ -55,3 +56,15 @@ def test_no_labels(spark):
     rows = spark.createDataFrame([(1, None, None, 1.0, 2.0)], SCHEMA)
     assert set(scores(rows, [Forest(3, 2)])) == {1}
     assert scores(rows.limit(0), [Forest(3, 2)]) == {}
+
+
+def test_rows_and_positives_are_counted_in_one_go(monkeypatch):
+    x = np.arange(40.0)[:, None]
+    block = Block(np.arange(40), np.arange(40, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15), (x[:, 0] > 19).astype(float),
+                  np.zeros(40, int), np.ones(40), x)
+    monkeypatch.setattr(forests, "add_up", lambda _, count, choose: {slot: choose(slot, c) for slot, c in count(block).items()})
+    calls, bincount = [], np.bincount
+    monkeypatch.setattr(np, "bincount", lambda *a: calls.append(1) or bincount(*a))
+    grown = ForestGrower(None, [np.array([9.5, 19.5, 29.5])]).grow([Forest(trees=3, depth=2)])
+    assert len(calls) == 3 * 2
+    assert grown.predict(block)[:, 0].tolist() == [0.0] * 20 + [1.0] * 20
